@@ -31,6 +31,9 @@ from riskspark.operators.sampling import class_weights
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
+# Training rows per partition of the cached model input.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
 
 @dataclass
 class ModelConfig:
@@ -52,7 +55,7 @@ class ModelConfig:
             stepSize=self.learning_rate, maxDepth=self.max_depth,
             featureSubsetStrategy=str(self.feature_fraction), subsamplingRate=self.bagging_fraction,
             seed=self.seed, maxBins=self.max_bins, minInstancesPerNode=self.min_rows_per_leaf,
-            cacheNodeIds=True, checkpointInterval=10,
+            cacheNodeIds=False, checkpointInterval=10,
         )
 
 
@@ -170,7 +173,9 @@ def train(features: DataFrame, config: ModelConfig | None = None, codes_from: Da
         weight = F.when(F.col(LABEL) == label, F.lit(value)).otherwise(weight)
     data = model.features(features).select(
         F.col(LABEL).cast("double").alias("label"), "features", weight.alias("weight"))
-    data = data.persist()
+    # Each boosting level is a Spark job over every partition, so size partitions by rows, not files.
+    n_rows = sum(r["count"] for r in weights.collect())
+    data = data.repartition(max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))).persist()
     try:
         clf = config.classifier().setWeightCol("weight")
         model.gbt = clf.fit(data)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from riskspark.operators.explain import feature_contributions as explain_rows
 from riskspark.operators.model import KEY, LABEL, CreditModel, ModelConfig, feature_importance as split_importance
 from riskspark.operators.model import text_feature_columns, train
 from riskspark.plans.features import cleaned, feature_table_written, fit_fill_values
-from riskspark.session import work_path
+from riskspark.session import ship_package, work_path
 from riskspark.sources.tables import load_table
 
 # Trees per model in the registered reports; ModelConfig keeps the reference's 1,000 as its default.
@@ -198,15 +199,19 @@ def cross_validate_rows(rows: DataFrame, config: ModelConfig, k: int = 5, codes_
     spark = rows.sparkSession
     folds = sampling.stratified_folds(sampling.applicants(rows), k, config.seed).select(KEY, "fold")
     with_fold = rows.join(folds, KEY, "inner").persist()
-    results = []
-    for f in range(k):
+
+    def run_fold(f: int) -> tuple:
         fit_rows = with_fold.filter(F.col("fold") != f).drop("fold")
         test_rows = with_fold.filter(F.col("fold") == f).drop("fold")
         model = train(fit_rows, config, codes_from=codes_from if codes_from is not None else rows,
                       numeric_text=numeric_text)
         scored = model.score(test_rows).select(F.col(LABEL).alias("label"), F.col("probability").alias("score"))
         auc = metrics.roc_auc(scored).first()["auc"]
-        results.append((f, fit_rows.count(), test_rows.count(), auc))
+        return (f, fit_rows.count(), test_rows.count(), auc)
+
+    # Fold fits are independent; submitting them from parallel threads lets Spark run their jobs side by side.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        results = list(pool.map(run_fold, range(k)))
     with_fold.unpersist()
     return spark.createDataFrame(results, "fold int, train_rows bigint, test_rows bigint, auc double")
 
@@ -372,6 +377,7 @@ def round_probabilities(spark: SparkSession, model: CreditModel, model_path: str
             arr["threshold"][r["id"]] = r["threshold"] if r["threshold"] is not None else 0.0
         trees.append((arr, weights[tid], model.config.max_depth))
     shared = spark.sparkContext.broadcast(trees)
+    ship_package(spark)
     n_features = len(model.feature_names)
     arrays = model.features(rows).select(KEY, F.col(LABEL).cast("byte").alias(LABEL),
                                          vector_to_array("features").alias("x"))

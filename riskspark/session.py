@@ -9,6 +9,8 @@ reading a written table back.
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -54,3 +56,23 @@ def work_path(spark: SparkSession, job: str) -> str:
     """A new folder name for one run of `job` under the shared checkpoint folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     return f"{checkpoint_dir(spark)}/riskspark/{job}/{stamp}_{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (once per application).
+
+    Jobs that run Python on executors (Arrow batch functions) need it; the
+    zip is built on the driver and distributed by Spark like `--py-files`.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="riskspark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "riskspark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
