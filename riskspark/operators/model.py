@@ -171,11 +171,12 @@ def train(features: DataFrame, config: ModelConfig | None = None, codes_from: Da
     weight = F.lit(1.0)
     for label, value in w.items():
         weight = F.when(F.col(LABEL) == label, F.lit(value)).otherwise(weight)
-    data = model.features(features).select(
-        F.col(LABEL).cast("double").alias("label"), "features", weight.alias("weight"))
     # Each boosting level is a Spark job over every partition, so size partitions by rows, not files.
+    # Hash placement and a sorted order make row sampling, and so the fit, repeatable.
     n_rows = sum(r["count"] for r in weights.collect())
-    data = data.repartition(max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))).persist()
+    placed = features.repartition(max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION)), KEY).sortWithinPartitions(KEY)
+    data = model.features(placed).select(
+        F.col(LABEL).cast("double").alias("label"), "features", weight.alias("weight")).persist()
     try:
         clf = config.classifier().setWeightCol("weight")
         model.gbt = clf.fit(data)

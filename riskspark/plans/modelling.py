@@ -362,7 +362,7 @@ def round_probabilities(spark: SparkSession, model: CreditModel, model_path: str
 
     nodes = tree_nodes(spark, model_path).select(
         "treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex",
-        F.col("split.leftCategoriesOrThreshold")[0].alias("threshold")).collect()
+        F.try_element_at(F.col("split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold")).collect()
     weights = list(model.gbt.treeWeights)
     trees = []
     for tid in range(len(weights)):
