@@ -1,9 +1,9 @@
 """The default model: boosted trees on the encoded feature table.
 
-The learner is Spark ML's `GBTClassifier` (logistic loss), set as close as it
-allows to the reference settings: rounds, learning rate 0.05, trees of at
-most 32 leaves (depth 5), about 90% of features per split and 80% of rows
-per round, seed 42, 255 bins and 20 rows per leaf. The rarer class is
+The learner is Spark ML's `GBTClassifier` (logistic loss) with the model
+settings: 1,000 rounds by default, learning rate 0.05, trees of at most 32
+leaves (depth 5), about 90% of features per split and 80% of rows per round,
+seed 42, 255 bins and 20 rows per leaf. The rarer class is
 weighted by count(commoner) / count(rarer).
 
 A `CreditModel` carries everything scoring needs: the trees, the feature

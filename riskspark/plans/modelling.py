@@ -27,7 +27,7 @@ from riskspark.plans.features import cleaned, feature_table_written, fit_fill_va
 from riskspark.session import ship_package, work_path
 from riskspark.sources.tables import load_table
 
-# Trees per model in the registered reports; ModelConfig keeps the reference's 1,000 as its default.
+# Trees per model in the bundled report jobs; ModelConfig itself defaults to 1,000.
 REPORT_ROUNDS = 100
 
 _MODELS: dict[tuple, str] = {}
