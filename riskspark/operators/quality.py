@@ -134,3 +134,41 @@ def missing_cells(df: DataFrame) -> F.Column:
 
 def is_float_col(df: DataFrame, c: str) -> bool:
     return is_floating(df.schema[c].dataType)
+
+
+def population_stability(expected: DataFrame, actual: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
+    """Population stability index per column: bins are `expected`'s approximate quantiles, shares compared
+    as sum((a - e) * ln(a / e)), with empty bins floored at 1e-6. Two aggregate passes per table."""
+    import math
+
+    spark = expected.sparkSession
+    qs = [i / bins for i in range(1, bins)]
+    edges_row = expected.agg(*[F.percentile_approx(F.col(c).cast("double"), qs, 10_000).alias(f"e{i}")
+                               for i, c in enumerate(columns)]).first()
+    edges = {c: sorted(set(edges_row[f"e{i}"] or [])) for i, c in enumerate(columns)}
+
+    def bin_of(c: str):
+        x = F.col(c).cast("double")
+        b = F.lit(0)
+        for e in edges[c]:
+            b = b + F.when(x > F.lit(e), 1).otherwise(0)
+        return b
+
+    def shares(df: DataFrame) -> dict:
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        for i, c in enumerate(columns):
+            b = bin_of(c)
+            aggs += [F.count_if(b == k).alias(f"c{i}_{k}") for k in range(len(edges[c]) + 1)]
+        return df.agg(*aggs).first().asDict()
+
+    e, a = shares(expected), shares(actual)
+    rows = []
+    for i, c in enumerate(columns):
+        psi = 0.0
+        for k in range(len(edges[c]) + 1):
+            pe = max(e[f"c{i}_{k}"] / max(e["_n"], 1), 1e-6)
+            pa = max(a[f"c{i}_{k}"] / max(a["_n"], 1), 1e-6)
+            psi += (pa - pe) * math.log(pa / pe)
+        level = "none" if psi < 0.1 else "moderate" if psi < 0.25 else "major"
+        rows.append((c, len(edges[c]) + 1, float(psi), level))
+    return spark.createDataFrame(rows, "feature string, bins int, psi double, drift string")

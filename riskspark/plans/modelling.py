@@ -251,6 +251,25 @@ def evaluate_and_export(spark: SparkSession, folder: str, output: str | None = N
     return report
 
 
+def score_calibration(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Held-out rows in `bins` equal-count bins of predicted probability: observed default rate against
+    the mean prediction per bin, to read how far class weighting moves scores from default rates."""
+    from riskspark.operators.ordering import cumulative
+
+    scored = holdout_scores(spark, folder).select(KEY, F.col(LABEL).alias("label"), F.col("probability"))
+    n = scored.count()
+    ranked = cumulative(scored, [F.col("probability"), F.col(KEY)])
+    binned = ranked.withColumn("bin", (F.floor((F.col("_pos") - 1) * bins / F.lit(max(n, 1))) + 1).cast("int"))
+    return binned.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1).alias("defaults"),
+        F.avg(F.col("label").cast("double")).alias("observed_default_rate"),
+        F.avg("probability").alias("mean_probability"),
+        F.min("probability").alias("min_probability"),
+        F.max("probability").alias("max_probability"),
+    )
+
+
 def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     """Feature table of application_test cleaned with application_train's fill values."""
     return feature_table_written(spark, folder, spine="application_test")

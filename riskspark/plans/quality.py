@@ -75,3 +75,11 @@ def dataset_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.numeric_profile(feature_table_written(spark, folder))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Population stability of every numeric model feature between training and scoring applications."""
+    train = feature_table_written(spark, folder)
+    score = feature_table_written(spark, folder, spine="application_test")
+    numeric = [c for c, t in train.dtypes if t in ("bigint", "double") and c not in ("SK_ID_CURR", "TARGET")]
+    return quality.population_stability(train, score, numeric)

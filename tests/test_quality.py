@@ -46,3 +46,21 @@ def test_approx_distinct_is_within_five_percent(spark, sf01):
         exact = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in df.columns]).first()
         for c in df.columns:
             assert abs(approx[(table, c)] - exact[c]) <= 0.05 * exact[c], (table, c)
+
+
+def test_population_stability_matches_a_hand_computation(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from riskspark.operators.quality import population_stability
+
+    expected = spark.createDataFrame([(float(i),) for i in range(100)], "x double")
+    actual = spark.createDataFrame([(float(i),) for i in range(50, 150)], "x double")
+    r = population_stability(expected, actual, ["x"], bins=2).first()
+    edge = expected.agg(F.percentile_approx("x", [0.5], 10000)).first()[0][0]
+    pe = [sum(1 for i in range(100) if i <= edge) / 100, sum(1 for i in range(100) if i > edge) / 100]
+    pa = [sum(1 for i in range(50, 150) if i <= edge) / 100, sum(1 for i in range(50, 150) if i > edge) / 100]
+    floored = [(max(a, 1e-6), max(e, 1e-6)) for a, e in zip(pa, pe)]
+    psi = sum((a - e) * math.log(a / e) for a, e in floored)
+    assert r["bins"] == 2 and abs(r["psi"] - psi) < 1e-12 and r["drift"] == "major"
