@@ -22,6 +22,17 @@ from riskspark.streaming import change_log
 
 KEY = "SK_ID_CURR"
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep per-applicant aggregation state in RocksDB (on local disk, checkpointed) unless the session
+    already chose a state store; the in-memory default would hold every applicant's buffers on the heap."""
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of `table` in `folder` (a file or a directory of files) with its declared schema."""
@@ -60,6 +71,7 @@ def start_rollup_stream(
         if on_batch is not None:
             on_batch(changed, batch_id)
 
+    use_disk_backed_state(source.sparkSession)
     rolled = rollup(apply_cleaning(table, source, fit))
     writer = (rolled.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).queryName(f"rollup_{table}_{abs(hash(log_path)) % 10**8}"))
