@@ -73,8 +73,9 @@ def encode_text(df: DataFrame, codes: dict[str, dict[str, int]], columns: list[s
 
 
 def aligned_numeric(df: DataFrame, feature_names: list[str], codes: dict[str, dict[str, int]],
-                    text_columns: list[str]) -> list[Column]:
-    """Model features in training order as doubles: absent ones 0, text ones as codes."""
+                    text_columns: list[str]) -> tuple[DataFrame, list[Column]]:
+    """`df` with text columns encoded, and the model features in training order as doubles over it
+    (absent ones 0, text ones as codes)."""
     encoded = encode_text(df, codes, [c for c in text_columns if c in df.columns])
     return encoded, [
         (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in df.columns else F.lit(0.0)).alias(c)

@@ -7,10 +7,10 @@ reaches the driver, where it is turned into a findings table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.functions.columns import is_floating, is_missing
+from riskspark.functions.columns import is_missing
 
 _NUMERIC = ("bigint", "int", "smallint", "tinyint", "double", "float")
 _INTEGRAL = ("bigint", "int", "smallint", "tinyint")
@@ -132,10 +132,6 @@ def missing_cells(df: DataFrame) -> F.Column:
     return total
 
 
-def is_float_col(df: DataFrame, c: str) -> bool:
-    return is_floating(df.schema[c].dataType)
-
-
 def population_stability(expected: DataFrame, actual: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
     """Population stability index per column: bins are `expected`'s approximate quantiles, shares compared
     as sum((a - e) * ln(a / e)), with empty bins floored at 1e-6. Two aggregate passes per table."""

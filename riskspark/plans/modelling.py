@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.catalogue import tag_groups
 from riskspark.functions.columns import band_advice, format_percentage, predicted_class, risk_band
 from riskspark.operators import metrics, sampling
-from riskspark.operators.cleaning import PRESETS, fit_cleaning
+from riskspark.operators.cleaning import PRESETS
 from riskspark.operators.encoding import fit_category_codes
 from riskspark.operators.explain import feature_contributions as explain_rows
 from riskspark.operators.model import KEY, LABEL, CreditModel, ModelConfig, feature_importance as split_importance
