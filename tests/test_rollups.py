@@ -108,3 +108,12 @@ def test_rollup_ignores_partitioning(spark, sf01):
     j = a.alias("a").join(b.alias("b"), "SK_ID_CURR")
     bad = j.filter(" OR ".join(f"abs(a.{c} - b.{c}) > 1e-9 * (1 + abs(a.{c}))" for c in cols)).count()
     assert bad == 0 and a.count() == b.count()
+
+
+@pytest.mark.parametrize("job", [features.bureau_rollup, features.previous_application_rollup,
+                                 features.installments_rollup, features.credit_card_rollup])
+def test_each_rollup_shuffles_once_after_partial_aggregation(spark, odd, job):
+    df = job(spark, odd)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_" in plan

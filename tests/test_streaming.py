@@ -70,3 +70,24 @@ def test_refreshed_feature_table_equals_batch_table(spark, odd, tmp_path):
     bad = j.filter(" OR ".join(f"abs(a.{c} - b.{c}) > 1e-9 * (1 + abs(b.{c}))" for c in numeric)).count()
     assert bad == 0 and j.count() == b.count()
     assert pack_maps(streamed).count() == batch.count()
+
+
+def test_streamed_scores_equal_batch_scores(spark, odd, tmp_path):
+    from riskspark.operators.model import ModelConfig, train
+    from riskspark.streaming.scoring_stream import run_scoring_stream
+
+    fits = features.fit_fill_values(spark, odd)
+    model = train(features.feature_table(spark, odd, fits=fits), ModelConfig(n_rounds=4), fills=fits)
+    model_path = str(tmp_path / "model")
+    model.save(model_path)
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for name in os.listdir(odd):
+        if name != "application_test.parquet":
+            os.symlink(os.path.join(odd, name), folder / name)
+    _split_table(odd, "application_test", str(folder / "application_test"), 3)
+    streamed = run_scoring_stream(spark, str(folder), model_path, str(tmp_path / "out"), files_per_batch=1)
+    batch = model.score(features.feature_table(spark, odd, spine="application_test", fits=fits))
+    a = sorted((r["SK_ID_CURR"], r["probability"]) for r in streamed.collect())
+    b = sorted((r["SK_ID_CURR"], r["probability"]) for r in batch.collect())
+    assert a == b
