@@ -73,26 +73,38 @@ def application_recency(previous: DataFrame) -> DataFrame:
     return previous.groupBy(KEY).agg((-F.max("DAYS_DECISION")).cast("long").alias("prev_app_recent_application"))
 
 
-def payment_timing(installments: DataFrame) -> DataFrame:
-    """Shares of payments on time (days_late <= 0), early (< 0) and above the amount due."""
-    m = installment_measures(installments)
+def _timing_columns() -> list:
     share = lambda cond: F.avg(cond.cast("double"))
-    return m.groupBy(KEY).agg(
+    return [
         share(F.col("days_late") <= 0).alias("installments_on_time_ratio"),
         share(F.col("days_late") < 0).alias("installments_early_ratio"),
         share(F.col("AMT_PAYMENT") > F.col("AMT_INSTALMENT")).alias("installments_overpayment_ratio"),
-    )
+    ]
 
 
-def payment_seasonality(installments: DataFrame) -> DataFrame:
-    """Share of the amount paid in each quarter of the year, counted from the application day."""
+def _seasonality_columns() -> list:
     quarter = F.floor(F.pmod(F.col("DAYS_ENTRY_PAYMENT"), F.lit(365)) * 4 / 365)
     total = F.sum("AMT_PAYMENT")
     cols = []
     for q in range(4):
         paid = F.sum(F.when(quarter == q, F.col("AMT_PAYMENT")).otherwise(F.lit(0.0)))
         cols.append(F.when(total != 0, paid / total).otherwise(F.lit(0.0)).alias(f"installments_paid_share_q{q}"))
-    return installments.groupBy(KEY).agg(*cols)
+    return cols
+
+
+def payment_timing(installments: DataFrame) -> DataFrame:
+    """Shares of payments on time (days_late <= 0), early (< 0) and above the amount due."""
+    return installment_measures(installments).groupBy(KEY).agg(*_timing_columns())
+
+
+def payment_seasonality(installments: DataFrame) -> DataFrame:
+    """Share of the amount paid in each quarter of the year, counted from the application day."""
+    return installments.groupBy(KEY).agg(*_seasonality_columns())
+
+
+def payment_timing_and_seasonality(installments: DataFrame) -> DataFrame:
+    """Both instalment extras from one scan and one shuffle of the largest table."""
+    return installment_measures(installments).groupBy(KEY).agg(*_timing_columns(), *_seasonality_columns())
 
 
 def card_volatility(cards: DataFrame) -> DataFrame:

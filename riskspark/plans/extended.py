@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskspark.operators import extended
 from riskspark.plans.features import cleaned, feature_table_written
@@ -48,18 +49,18 @@ def bureau_balance_features(spark: SparkSession, folder: str) -> DataFrame:
 def extended_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table with every opt-in feature joined on; applicants without that history get 0."""
     ft = feature_table_written(spark, folder)
+    # Aliases are copies of columns already on each row, so they need no join.
+    with_aliases = ft.withColumns({alias: F.col(src) for alias, src in extended.DOCUMENTED_ALIASES.items()})
     parts = [
-        extended.documented_aliases(ft),
         extended.category_shares_wide(category_distribution(spark, folder)),
         category_preference(spark, folder),
         application_recency(spark, folder),
-        payment_timing(spark, folder),
-        payment_seasonality(spark, folder),
+        extended.payment_timing_and_seasonality(cleaned(spark, folder, "installments_payments")),
         card_volatility(spark, folder),
         credit_limit_changes(spark, folder),
         bureau_balance_features(spark, folder),
     ]
-    out = ft
+    out = with_aliases
     added = []
     for p in parts:
         out = out.join(p, "SK_ID_CURR", "left")
