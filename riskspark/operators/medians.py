@@ -5,7 +5,8 @@ which does not survive a very large table. `exact_medians` instead narrows
 in on the middle rank:
 
 1. one aggregate gives each column's count and an approximate bracket around
-   the middle (`percentile_approx`, rank error 1/ACCURACY);
+   the middle (`percentile_approx`, rank error 1/ACCURACY); a column with
+   at most `gather_limit` values skips to step 4 over its whole range;
 2. one aggregate counts the values below and inside each bracket exactly;
 3. while a bracket still holds more than `gather_limit` values, one pass
    histograms the bracketed values into equal-width buckets (count, min and
@@ -83,9 +84,18 @@ def exact_medians(
         for r in ranks:
             targets.append(_Target(n, r, lo=float(q[0]), hi=float(q[1])))
 
+    # A column small enough to gather whole needs no bracket: take its full range.
+    for t in targets:
+        n = first[f"{vcol[t.column]}_n"]
+        if n <= gather_limit:
+            t.lo = float(first[f"{vcol[t.column]}_min"])
+            t.hi = float(first[f"{vcol[t.column]}_max"])
+            t.below, t.inside = 0, n
+    bracketed = [t for t in targets if first[f"{vcol[t.column]}_n"] > gather_limit]
+
     # Exact counts below and inside the approximate brackets.
     aggs = []
-    for i, t in enumerate(targets):
+    for i, t in enumerate(bracketed):
         v = F.col(vcol[t.column])
         aggs += [
             F.count_if(v < F.lit(t.lo)).alias(f"b{i}"),
@@ -93,7 +103,7 @@ def exact_medians(
         ]
     if aggs:
         counts = src.agg(*aggs).first()
-        for i, t in enumerate(targets):
+        for i, t in enumerate(bracketed):
             t.below, t.inside = counts[f"b{i}"], counts[f"i{i}"]
             if not (t.below < t.rank <= t.below + t.inside):
                 # The sketch missed; fall back to the whole value range.
@@ -161,13 +171,17 @@ def _histogram_pass(src: DataFrame, vcol: dict[str, str], targets: list[_Target]
 
 
 def _gather_pass(src: DataFrame, vcol: dict[str, str], targets: list[_Target]) -> None:
+    """Sort each target's bracket (at most `gather_limit` values, in one task per target) and pick its rank;
+    only the picked values reach the driver."""
     structs = [_bracket_struct(i, t, F.col(vcol[t.column]), None) for i, t in enumerate(targets)]
+    position = F.create_map(*[x for i, t in enumerate(targets) for x in (F.lit(i), F.lit(t.rank - t.below))])
     rows = (
         src.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("e"))
         .groupBy(F.col("e.t").alias("t"))
         .agg(F.sort_array(F.collect_list("e.v")).alias("vs"))
+        .select("t", F.element_at("vs", position[F.col("t")]).alias("v"))
         .collect()
     )
-    by_target = {row["t"]: row["vs"] for row in rows}
+    by_target = {row["t"]: row["v"] for row in rows}
     for i, t in enumerate(targets):
-        t.value = float(by_target[i][t.rank - t.below - 1])
+        t.value = float(by_target[i])
