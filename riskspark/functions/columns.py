@@ -53,8 +53,8 @@ def is_missing(c: str | Column, dtype: DataType) -> Column:
 
 
 def truncate_long(c: Column) -> Column:
-    """Truncate toward zero into a bigint."""
-    return F.when(c.isNotNull(), F.when(c < 0, F.ceil(c)).otherwise(F.floor(c))).cast("long")
+    """Truncate toward zero into a bigint (NULL for values outside the bigint range)."""
+    return F.when(c.isNotNull(), F.when(c < 0, F.ceil(c)).otherwise(F.floor(c))).try_cast("long")
 
 
 def safe_ratio(a: Column, b: Column) -> Column:

@@ -16,7 +16,7 @@ from riskspark.operators.feature_table import build_features, check_spine
 from riskspark.operators.layout import pack_maps
 from riskspark.session import work_path
 from riskspark.sources.schemas import DATASET_TABLES, HISTORY_TABLES
-from riskspark.sources.tables import dataset_sizes, load_dataset, load_table
+from riskspark.sources.tables import dataset_sizes, load_dataset, load_table, path_exists
 
 FITTED_TABLES = ("application_train", "previous_application")
 
@@ -161,7 +161,7 @@ def feature_table_written(spark: SparkSession, folder: str, spine: str = "applic
     """The feature table of `folder`, written once per session under the shared work folder and read back."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), spine)
     path = _WRITTEN.get(key)
-    if path is None:
+    if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
         path = work_path(spark, f"features_{spine}")
         write_feature_table(spark, folder, path, spine)
         _WRITTEN[key] = path

@@ -25,7 +25,7 @@ from riskspark.operators.model import KEY, LABEL, CreditModel, ModelConfig, feat
 from riskspark.operators.model import text_feature_columns, train
 from riskspark.plans.features import cleaned, feature_table_written, fit_fill_values
 from riskspark.session import ship_package, work_path
-from riskspark.sources.tables import load_table
+from riskspark.sources.tables import load_table, path_exists
 
 # Trees per model in the bundled report jobs; ModelConfig itself defaults to 1,000.
 REPORT_ROUNDS = 100
@@ -62,7 +62,7 @@ def fitted_model(spark: SparkSession, folder: str, part: str = "all", config: Mo
     config = config or report_config()
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), part, json.dumps(asdict(config)))
     path = _MODELS.get(key)
-    if path is None:
+    if path is None or not path_exists(spark, f"{path}/model/metadata"):
         ft = feature_table_written(spark, folder)
         rows = ft if part == "all" else train_side(ft, config.seed)[0]
         model = train(rows, config, codes_from=ft, numeric_text=numeric_text_columns(spark, folder),
