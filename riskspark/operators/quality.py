@@ -143,27 +143,29 @@ def population_stability(expected: DataFrame, actual: DataFrame, columns: list[s
                                for i, c in enumerate(columns)]).first()
     edges = {c: sorted(set(edges_row[f"e{i}"] or [])) for i, c in enumerate(columns)}
 
-    def bin_of(c: str):
-        x = F.col(c).cast("double")
-        b = F.lit(0)
-        for e in edges[c]:
-            b = b + F.when(x > F.lit(e), 1).otherwise(0)
-        return b
-
     def shares(df: DataFrame) -> dict:
-        aggs = [F.count(F.lit(1)).alias("_n")]
+        # Each row's bin per column is one expression (edges below the value); the (column, bin) pairs are
+        # then counted by a partially aggregated groupBy, at most columns x bins rows per task.
+        bins_of = []
         for i, c in enumerate(columns):
-            b = bin_of(c)
-            aggs += [F.count_if(b == k).alias(f"c{i}_{k}") for k in range(len(edges[c]) + 1)]
-        return df.agg(*aggs).first().asDict()
+            edge_array = F.array(*[F.lit(e) for e in edges[c]]) if edges[c] else F.array().cast("array<double>")
+            x = F.col(c).cast("double")
+            bins_of += [F.lit(i), F.size(F.filter(edge_array, lambda e: x > e))]
+        pairs = df.select(F.inline(F.array(*[F.struct(bins_of[2 * i].alias("c"), bins_of[2 * i + 1].alias("b"))
+                                              for i in range(len(columns))])))
+        counts = pairs.groupBy("c", "b").agg(F.count(F.lit(1)).alias("n")).collect()
+        out = {"_n": df.count()}
+        for r in counts:
+            out[f"c{r['c']}_{r['b']}"] = r["n"]
+        return out
 
     e, a = shares(expected), shares(actual)
     rows = []
     for i, c in enumerate(columns):
         psi = 0.0
         for k in range(len(edges[c]) + 1):
-            pe = max(e[f"c{i}_{k}"] / max(e["_n"], 1), 1e-6)
-            pa = max(a[f"c{i}_{k}"] / max(a["_n"], 1), 1e-6)
+            pe = max(e.get(f"c{i}_{k}", 0) / max(e["_n"], 1), 1e-6)
+            pa = max(a.get(f"c{i}_{k}", 0) / max(a["_n"], 1), 1e-6)
             psi += (pa - pe) * math.log(pa / pe)
         level = "none" if psi < 0.1 else "moderate" if psi < 0.25 else "major"
         rows.append((c, len(edges[c]) + 1, float(psi), level))
