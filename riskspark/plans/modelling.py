@@ -287,6 +287,15 @@ def batch_score_applications(spark: SparkSession, folder: str, output: str | Non
         "header", True).csv(output)
 
 
+def approval_thresholds(spark: SparkSession, folder: str, step: float = 0.05) -> DataFrame:
+    """Per approval cut on the probability of default (multiples of `step`): applications to score that
+    fall below it, their expected defaults and expected loss, to choose an approval policy for a batch."""
+    model, _ = fitted_model(spark, folder)
+    rows = scoring_features(spark, folder).withColumn("credit_amount", F.col("AMT_CREDIT"))
+    scored = model.score(rows).select("probability", "credit_amount")
+    return metrics.approval_table(scored, "probability", "credit_amount", step)
+
+
 def scenario_rows(scenarios: DataFrame) -> DataFrame:
     """What-if applicants as feature rows: given amounts and categories; ages and years as day offsets."""
     days = lambda c: F.when(F.col(c).isNotNull(), -365 * F.col(c))

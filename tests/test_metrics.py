@@ -99,3 +99,21 @@ def test_band_examples_take_five_smallest_keys_per_band(spark, odd):
         keys = sorted({r["SK_ID_CURR"] for r in scored if (
             "Low" if r["score"] < 0.3 else "Medium" if r["score"] < 0.7 else "High") == band})[:5]
         assert sorted(r["SK_ID_CURR"] for r in got if r["risk"] == band) == keys
+
+
+def test_approval_table_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(rnd.random(), float(rnd.randint(1, 9) * 1000)) for _ in range(200)] + [(1.0, 500.0), (0.0, 100.0)]
+    df = spark.createDataFrame(rows, "probability double, AMT_CREDIT double").repartition(3)
+    got = {round(r["cut"], 2): r for r in metrics.approval_table(df, step=0.1).collect()}
+    assert len(got) == 10
+    for k in range(1, 11):
+        cut = round(k * 0.1, 2)
+        inside = [(p, a) for p, a in rows if min(int(p / 0.1), 9) < k]
+        r = got[cut]
+        assert r["approved"] == len(inside)
+        assert r["expected_defaults"] == pytest.approx(sum(p for p, _ in inside))
+        assert r["expected_loss"] == pytest.approx(sum(p * a for p, a in inside))
+        assert r["approved_credit"] == pytest.approx(sum(a for _, a in inside))
