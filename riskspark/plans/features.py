@@ -24,13 +24,28 @@ FITTED_TABLES = ("application_train", "previous_application")
 _WRITTEN: dict[tuple, str] = {}
 
 
+# Fill values already fitted in this session, by (application id, data folder, table, approximate).
+_FITS: dict[tuple, CleaningFit] = {}
+
+
+def table_fit(spark: SparkSession, folder: str, table: str, approximate: bool = False) -> CleaningFit:
+    """The fill values of `table` in `folder`, fitted once per session over all of its rows."""
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), table, approximate)
+    if key not in _FITS:
+        _FITS[key] = fit_cleaning(table, load_table(spark, folder, table), approximate)
+    return _FITS[key]
+
+
 def cleaned(spark: SparkSession, folder: str, table: str, fit: CleaningFit | None = None) -> DataFrame:
+    """`table` of `folder` cleaned by its preset; tables with median fills use the session's fitted values."""
+    if fit is None and table in FITTED_TABLES:
+        fit = table_fit(spark, folder, table)
     return clean_table(table, load_table(spark, folder, table), fit)
 
 
 def fit_fill_values(spark: SparkSession, folder: str, approximate: bool = False) -> dict[str, CleaningFit]:
     """Median fill values of applications and earlier applications, fitted over all rows."""
-    return {t: fit_cleaning(t, load_table(spark, folder, t), approximate) for t in FITTED_TABLES}
+    return {t: table_fit(spark, folder, t, approximate) for t in FITTED_TABLES}
 
 
 def imputation_medians(spark: SparkSession, folder: str, approximate: bool = False) -> DataFrame:
@@ -139,12 +154,10 @@ def feature_table(spark: SparkSession, folder: str, spine: str = "application_tr
     """
     if require_all:
         load_dataset(spark, folder, DATASET_TABLES)
-    fits = dict(fits or {})
-    if spine != "application_train" and "application_train" not in fits:
-        fits["application_train"] = fit_cleaning("application_train", load_table(spark, folder, "application_train"))
+    fits = dict(fits or fit_fill_values(spark, folder))
     apps_raw = load_table(spark, folder, spine)
     check_spine(apps_raw)
-    app_fit = fits.get("application_train") or fit_cleaning(spine, apps_raw)
+    app_fit = fits.get("application_train") or table_fit(spark, folder, "application_train")
     apps = apply_cleaning(spine, apps_raw, app_fit)
     histories = cleaned_histories(spark, folder, fits)
     return build_features({spine: apps, **histories}, spine=spine)
