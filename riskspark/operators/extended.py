@@ -169,3 +169,26 @@ def category_shares_wide(distribution: DataFrame) -> DataFrame:
         taken.add(n.lower())
         names.append(n)
     return wide.toDF(*names)
+
+
+def months_before(days):
+    """Whole 30-day months before the application day: days -1..-30 are month 1, day 0 is month 0."""
+    return F.ceil(-days / F.lit(30.0)).cast("long")
+
+
+def history_timeline(bureau: DataFrame, cards: DataFrame, installments: DataFrame) -> DataFrame:
+    """Per applicant and month before the application: bureau credits opened, card months past due and
+    late instalment payments (0 where a table has nothing that month).
+
+    Each table is counted per (applicant, month) with partial aggregation, and the three counts are
+    outer-joined on that pair, so no applicant's history is gathered in one task.
+    """
+    opened = bureau.groupBy(KEY, months_before(F.col("DAYS_CREDIT")).alias("month_before")).agg(
+        F.count(F.lit(1)).alias("bureau_credits_opened"))
+    past_due = cards.groupBy(KEY, (-F.col("MONTHS_BALANCE")).cast("long").alias("month_before")).agg(
+        F.count_if(F.col("SK_DPD") > 0).alias("card_months_past_due"))
+    late = installment_measures(installments).groupBy(
+        KEY, months_before(F.col("DAYS_ENTRY_PAYMENT")).alias("month_before")).agg(
+        F.count_if(F.col("days_late") > 0).alias("late_payments"))
+    joined = opened.join(past_due, [KEY, "month_before"], "full").join(late, [KEY, "month_before"], "full")
+    return joined.fillna(0, subset=["bureau_credits_opened", "card_months_past_due", "late_payments"])

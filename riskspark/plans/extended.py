@@ -46,6 +46,11 @@ def bureau_balance_features(spark: SparkSession, folder: str) -> DataFrame:
     return extended.bureau_balance_features(cleaned(spark, folder, "bureau_balance"), cleaned(spark, folder, "bureau"))
 
 
+def applicant_history_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return extended.history_timeline(cleaned(spark, folder, "bureau"), cleaned(spark, folder, "credit_card_balance"),
+                                     cleaned(spark, folder, "installments_payments"))
+
+
 def extended_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table with every opt-in feature joined on; applicants without that history get 0."""
     ft = feature_table_written(spark, folder)
