@@ -31,8 +31,10 @@ from riskspark.operators.sampling import class_weights
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
-# Training rows per partition of the cached model input.
+# Training rows per partition of the cached model input: at most ROWS_PER_TRAINING_PARTITION, and small
+# inputs still spread over the cores while each partition keeps MIN_ROWS_PER_TRAINING_PARTITION rows.
 ROWS_PER_TRAINING_PARTITION = 200_000
+MIN_ROWS_PER_TRAINING_PARTITION = 1_000
 
 
 @dataclass
@@ -174,7 +176,9 @@ def train(features: DataFrame, config: ModelConfig | None = None, codes_from: Da
     # Each boosting level is a Spark job over every partition, so size partitions by rows, not files.
     # Hash placement and a sorted order make row sampling, and so the fit, repeatable.
     n_rows = sum(r["count"] for r in weights.collect())
-    placed = features.repartition(max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION)), KEY).sortWithinPartitions(KEY)
+    spread = min(features.sparkSession.sparkContext.defaultParallelism, -(-n_rows // MIN_ROWS_PER_TRAINING_PARTITION))
+    partitions = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION), spread)
+    placed = features.repartition(partitions, KEY).sortWithinPartitions(KEY)
     data = model.features(placed).select(
         F.col(LABEL).cast("double").alias("label"), "features", weight.alias("weight")).persist()
     try:
