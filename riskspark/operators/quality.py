@@ -27,7 +27,7 @@ def validate_table(df: DataFrame, table: str, key: str = "SK_ID_CURR", label: st
     expected = [key] + ([label] if label else [])
     aggs = [F.count(F.lit(1)).alias("rows")]
     if key in dtypes:
-        aggs += [F.count_if(F.col(key).isNull()).alias("null_key"), F.count_distinct(F.col(key)).alias("distinct_key")]
+        aggs.append(F.count_if(F.col(key).isNull()).alias("null_key"))
     if label and label in dtypes:
         aggs.append(F.count_if(F.col(label).isNotNull() & ~F.col(label).isin(0, 1)).alias("invalid_label"))
     for name in df.columns:
@@ -37,6 +37,10 @@ def validate_table(df: DataFrame, table: str, key: str = "SK_ID_CURR", label: st
         if dtypes[name] in _NUMERIC and name.startswith("DAYS_"):
             aggs.append(F.count_if(F.col(name) > 0).alias(f"positive::{name}"))
     r = df.agg(*aggs).first().asDict()
+    if key in dtypes:
+        # Distinct keys in their own one-column pass: a distinct aggregate beside the other counts would
+        # expand every row of every column.
+        r["distinct_key"] = df.select(key).filter(F.col(key).isNotNull()).distinct().count()
 
     findings: list[tuple] = []
 
