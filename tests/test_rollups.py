@@ -95,6 +95,7 @@ def test_card_utilisation_consistency_and_behaviour(spark):
     (features.cleaned_installments, "cleaned_installments"),
     (features.cleaned_bureau_balance, "cleaned_bureau_balance"),
     (extended.applicant_history_timeline, "history_timeline"),
+    (features.imputation_medians, "fill_medians"),
 ])
 def test_jobs_match_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)
