@@ -96,6 +96,9 @@ def test_card_utilisation_consistency_and_behaviour(spark):
     (features.cleaned_bureau_balance, "cleaned_bureau_balance"),
     (extended.applicant_history_timeline, "history_timeline"),
     (features.imputation_medians, "fill_medians"),
+    (features.cleaned_bureau, "cleaned_bureau"),
+    (features.cleaned_card_months, "cleaned_card_months"),
+    (features.cleaned_previous_applications, "cleaned_previous_applications"),
 ])
 def test_jobs_match_sql(spark, request, folder_fixture, job, sql):
     folder = request.getfixturevalue(folder_fixture)
