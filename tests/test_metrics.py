@@ -86,6 +86,8 @@ def test_report_formats(spark):
     (evaluation.confusion_matrix_report, "stand_in_confusion_matrix"),
     (evaluation.risk_distribution_report, "stand_in_risk_distribution"),
     (evaluation.band_default_rates_report, "stand_in_band_default_rates"),
+    (evaluation.roc_curve_report, "stand_in_roc_curve"),
+    (evaluation.classification_report, "stand_in_classification_report"),
 ])
 def test_stand_in_score_reports_match_sql(spark, sf01, odd, job, sql):
     for folder in (sf01, odd):
