@@ -88,6 +88,8 @@ def test_report_formats(spark):
     (evaluation.band_default_rates_report, "stand_in_band_default_rates"),
     (evaluation.roc_curve_report, "stand_in_roc_curve"),
     (evaluation.classification_report, "stand_in_classification_report"),
+    (evaluation.risk_bands, "stand_in_risk_bands"),
+    (evaluation.band_examples_report, "stand_in_band_examples"),
 ])
 def test_stand_in_score_reports_match_sql(spark, sf01, odd, job, sql):
     for folder in (sf01, odd):
