@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.session import checkpoint_dir
+
 
 def _range_count(df: DataFrame) -> int:
     return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -35,7 +37,12 @@ def cumulative(
     keyed = df.withColumns({f"_o{i}": o for i, o in enumerate(order)})
     okeys = [F.col(f"_o{i}").desc() if descending else F.col(f"_o{i}").asc() for i in range(len(order))]
     pcols = [F.col(p) for p in partition]
+    # Range bounds come from a sample, so two evaluations may cut differently; the ranged rows are
+    # checkpointed once (to the shared checkpoint folder) so that offsets and positions agree and every
+    # later use of the result sees the same order.
+    checkpoint_dir(spark)
     ranged = keyed.repartitionByRange(n, *pcols, *okeys).withColumn("_range", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
 
     totals = ranged.groupBy(*partition, "_range").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sums]

@@ -37,3 +37,16 @@ def test_sample_takes_exactly_n_distinct_applicants(spark):
     s = sampling.sample_applicants(df, 30, 42)
     assert s.count() == 30 and s.select("SK_ID_CURR").distinct().count() == 30
     assert sampling.sample_applicants(df, 1000, 42).count() == 100
+
+
+def test_split_is_the_same_in_every_evaluation(spark, odd):
+    from riskspark.plans import features
+    from riskspark.plans.modelling import train_side
+
+    ft = features.feature_table(spark, odd)
+    train_rows, test_rows = train_side(ft)
+    assert train_rows.count() + test_rows.count() == ft.count()
+    a = {r["SK_ID_CURR"] for r in test_rows.select("SK_ID_CURR").collect()}
+    b = {r["SK_ID_CURR"] for r in test_rows.select("SK_ID_CURR").collect()}
+    t = {r["SK_ID_CURR"] for r in train_rows.select("SK_ID_CURR").collect()}
+    assert a == b and not (a & t)
