@@ -30,6 +30,7 @@ NGRAM_WORDS = 5
 MIN_SIMILARITY = 80  # percent
 # The order knows this many of the most frequent n-grams; it may be any order, so the number changes no result.
 FREQUENT_NGRAMS = 100_000
+PARITY_BITS = 1024
 _COUNTED_AT_ONCE = 4_000_000
 
 
@@ -68,6 +69,12 @@ def prefix_length(n, similarity: int):
     return n - -(-similarity * n // 100) + 1
 
 
+def parity_bits(ngrams: np.ndarray) -> np.ndarray:
+    """PARITY_BITS bits, each telling whether an odd number of the set's n-grams falls on it."""
+    odd = np.bincount((ngrams & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def trie_matches(probe: np.ndarray, members: list[np.ndarray], similarity: int) -> list[bool]:
     """Which ordered sets are similar to the ordered set `probe`.
 
@@ -133,8 +140,22 @@ def _frequent(profiles: DataFrame) -> NgramOrder:
     return NgramOrder(top["ngram"].to_numpy().astype(np.int64).view(np.uint64), top["times"].to_numpy())
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar."""
+def _similar_pairs(pairs: DataFrame, docs: DataFrame, order, similarity: int, path: str) -> DataFrame:
+    """Writes and returns those pairs (a, b) whose sets are similar. Only their documents are made into sets."""
+    spark = docs.sparkSession
+    pairs.write.parquet(f"{path}/candidates")
+    pairs = spark.read.parquet(f"{path}/candidates")
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, first = ngram_hashes(batch["text"])
+            ranked = order.value.ranked(hashes)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ngrams": [np.unique(ranked[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]})
+
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    docs.join(involved, "doc_id").mapInArrow(whole_sets, "doc_id long, ngrams binary").write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
@@ -148,7 +169,8 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFr
 
     rows = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("ngrams").alias("set_b")), "b")
             .join(sets.select(F.col("doc_id").alias("a"), F.col("ngrams").alias("set_a")), "a").sortWithinPartitions("a"))
-    return rows.select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
+    rows.select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long").write.parquet(f"{path}/links")
+    return spark.read.parquet(f"{path}/links")
 
 
 def near_duplicates(docs: DataFrame, similarity: int = MIN_SIMILARITY) -> DataFrame:
@@ -195,47 +217,58 @@ def near_duplicates(docs: DataFrame, similarity: int = MIN_SIMILARITY) -> DataFr
     shared.withColumn("docs", F.count("*").over(by_ngram)).where("docs > 1").write.parquet(path)
     shared = spark.read.parquet(path)
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, first = ngram_hashes(batch["text"])
             ranked = order.value.ranked(hashes)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ngrams": [np.unique(ranked[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]})
-
-    path = work_path(spark, "ngram_sets")
-    involved = shared.select(F.col("doc").alias("doc_id")).distinct()
-    known.join(involved, "doc_id").mapInArrow(whole_sets, "doc_id long, ngrams binary").write.parquet(path)
-    sets = spark.read.parquet(path)
-
-    def fits(a: str, b: str):
-        return 100 * F.least(a, b) >= similarity * F.greatest(a, b)
-
-    # First each document with the one it shares most with, of those that lead a group of sharers.
-    lead = F.min(F.struct(F.xxhash64("doc").alias("place"), F.col("doc").alias("doc"), F.col("n").alias("n"))).over(by_ngram)
-    most = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a"))
-    stars = (shared.withColumn("lead", lead).where(F.col("doc") != F.col("lead.doc")).where(fits("n", "lead.n"))
-             .groupBy(F.col("lead.doc").alias("a"), F.col("doc").alias("b")).count().withColumn("most", most).where("most = 1"))
-    path = work_path(spark, "ngram_links")
-    _similar_pairs(stars.select("a", "b"), sets, similarity).write.parquet(f"{path}/first")
-    links = spark.read.parquet(f"{path}/first")
+            sets = [np.unique(ranked[a:b]) for a, b in zip(first[:-1], first[1:])]
+            last = [int(x[prefix_length(len(x), similarity) - 1]) >> 1 if len(x) else 0 for x in sets]
+            yield pa.record_batch({"doc": batch["doc_id"], "last": pa.array(last, pa.int64()),
+                                   "bits": pa.array([parity_bits(x) for x in sets], pa.list_(pa.int64()))})
+
+    # `met` of a set's first n-grams are first n-grams of others too; `rest` counts the n-grams after them, `last` ends them.
+    work = work_path(spark, "ngram_links")
+    known.mapInArrow(describe, "doc long, last long, bits array<long>").write.parquet(f"{work}/described")
+    described = spark.read.parquet(f"{work}/described").groupBy("doc").agg(F.max(F.struct("last", "bits")).alias("own")).select("doc", "own.*")
+    shared = (shared.join(shared.groupBy("doc").agg(F.count("*").alias("met")), "doc")
+              .withColumn("rest", F.expr(f"({similarity} * n + 99) div 100 - 1")))
+
+    # Of two sets, the one whose first n-grams end earlier shares no more than those that it has met, of which
+    # both count, and all of its rest. And as many n-grams at least are in one set alone as parity bits differ.
+    need = f"({similarity} * (n_a + n_b) + {99 + similarity}) div {100 + similarity}"
+    room = "IF(last_a <= last_b, rest_a, rest_b)"
+    differing = " + ".join(f"bit_count(bits_a[{k}] ^ bits_b[{k}])" for k in range(PARITY_BITS // 64))
+    possible = (f"100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b) AND {need} <= {room} + IF(last_a <= last_b, met_a, met_b) "
+                f"AND {differing} <= n_a + n_b - 2 * ({need})")
+
+    def sided(frame: DataFrame, side: str, *keep: str) -> DataFrame:
+        return frame.select(*keep, *(F.col(c).alias(f"{c}_{side}") for c in frame.columns if c not in keep))
+
+    # First each document with the one it shares most with, of those that lead a group of sharers. The one
+    # that has least of its own leads: among copies with changes of their own that is their origin.
+    lead = F.max(F.struct((F.col("met") / (F.col("n") - F.col("rest"))).alias("share"), F.xxhash64("doc").alias("place"), "doc")).over(by_ngram)
+    most = F.row_number().over(Window.partitionBy("doc_b").orderBy(F.desc("count"), "doc_a"))
+    stars = (shared.select("doc", lead["doc"].alias("lead")).where("doc <> lead")
+             .groupBy(F.col("lead").alias("doc_a"), F.col("doc").alias("doc_b")).count().withColumn("most", most).where("most = 1"))
+    facts = shared.select("doc", "n", "met", "rest").distinct().join(described, "doc")
+    stars = stars.join(sided(facts, "a"), "doc_a").join(sided(facts, "b"), "doc_b").where(possible)
+    links = _similar_pairs(stars.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")), known, order, similarity, f"{work}/first")
     groups = connected_components(links)
 
-    # Then all pairs that are still apart and share enough of their first n-grams.
+    # Then all pairs that are still apart and can be similar.
     apart = (shared.join(groups, F.col("doc") == F.col("node"), "left")
-             .select("ngram", "doc", "n", F.coalesce("component", "doc").alias("component"))
+             .select("ngram", "doc", "n", "met", "rest", F.coalesce("component", "doc").alias("component"))
              .withColumn("low", F.min("component").over(by_ngram)).withColumn("high", F.max("component").over(by_ngram))
-             .where("low < high").drop("low", "high"))
-    a, b = (apart.select("ngram", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "n", "component"))) for side in "ab")
-    larger = F.greatest("n_a", "n_b")
-    enough = (F.ceil(similarity * (F.col("n_a") + F.col("n_b")) / (100 + similarity) - 1e-9)
-              - F.ceil(similarity * larger / 100 - 1e-9) + 1)
-    rest = (a.join(b, "ngram").where("doc_a < doc_b AND component_a <> component_b").where(fits("n_a", "n_b"))
-            .groupBy("doc_a", "doc_b", "n_a", "n_b").count().where(F.col("count") >= enough)
+             .where("low < high").drop("low", "high").join(described, "doc"))
+    rest = (sided(apart, "a", "ngram").join(sided(apart, "b", "ngram"), "ngram")
+            .where("doc_a < doc_b AND component_a <> component_b").where(possible)
+            .groupBy("doc_a", "doc_b", F.expr(f"{need} - {room}").alias("enough")).count().where("count >= enough")
             .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
-    _similar_pairs(rest, sets, similarity).write.parquet(f"{path}/rest")
+    more = _similar_pairs(rest, known, order, similarity, f"{work}/rest")
     # Rows that repeat an id with other texts tie their groups together.
     member = same.groupBy("doc_id").agg(F.min("first").alias("first"), F.max("first").alias("last"))
     repeats = same.join(member.where("first < last").select("doc_id", F.col("first").alias("b")), "doc_id").select(F.col("first").alias("a"), "b")
-    groups = connected_components(links.union(spark.read.parquet(f"{path}/rest")).union(repeats))
+    groups = connected_components(links.union(more).union(repeats))
     member = (member
               .join(groups, F.col("first") == F.col("node"), "left")
               .select("doc_id", F.coalesce("component", "first").alias("component_id")))
