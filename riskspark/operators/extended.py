@@ -188,7 +188,7 @@ def history_timeline(bureau: DataFrame, cards: DataFrame, installments: DataFram
     past_due = cards.groupBy(KEY, (-F.col("MONTHS_BALANCE")).cast("long").alias("month_before")).agg(
         F.count_if(F.col("SK_DPD") > 0).alias("card_months_past_due"))
     late = installment_measures(installments).groupBy(
-        KEY, months_before(F.col("DAYS_ENTRY_PAYMENT")).alias("month_before")).agg(
+        KEY, months_before(F.col("DAYS_INSTALMENT")).alias("month_before")).agg(
         F.count_if(F.col("days_late") > 0).alias("late_payments"))
     joined = opened.join(past_due, [KEY, "month_before"], "full").join(late, [KEY, "month_before"], "full")
     return joined.fillna(0, subset=["bureau_credits_opened", "card_months_past_due", "late_payments"])

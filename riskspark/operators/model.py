@@ -32,9 +32,10 @@ KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
 # Training rows per partition of the cached model input: at most ROWS_PER_TRAINING_PARTITION, and small
-# inputs still spread over the cores while each partition keeps MIN_ROWS_PER_TRAINING_PARTITION rows.
+# inputs still spread over SMALL_TRAINING_PARTITIONS while each partition keeps MIN_ROWS_PER_TRAINING_PARTITION rows.
 ROWS_PER_TRAINING_PARTITION = 200_000
 MIN_ROWS_PER_TRAINING_PARTITION = 1_000
+SMALL_TRAINING_PARTITIONS = 8
 
 
 @dataclass
@@ -82,6 +83,8 @@ class CreditModel:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Adds `probability` (P(default)) and `log_odds` to `df`."""
+        if not self.feature_names:
+            raise ValueError("the model was saved without the names of its features, so it can't score rows")
         feats = self.features(df)
         out = self.gbt.transform(feats)
         p = vector_to_array(F.col("probability"))[1]
@@ -124,11 +127,14 @@ class CreditModel:
         return paths
 
     @staticmethod
-    def load(path: str) -> "CreditModel":
-        """Load a saved model; side files that are absent are skipped."""
+    def load(path: str, spark: SparkSession | None = None) -> "CreditModel":
+        """Load a saved model in `spark` or the active session.
+
+        Without its side files the trees can be looked at, but rows can't be scored.
+        """
         from riskspark.sources.tables import path_exists
 
-        spark = SparkSession.getActiveSession()
+        spark = spark or SparkSession.getActiveSession()
         gbt = GBTClassificationModel.load(f"{path}/model")
         meta: dict = {}
         if path_exists(spark, f"{path}/meta"):
@@ -136,7 +142,7 @@ class CreditModel:
         codes: dict[str, dict[str, int]] = {}
         if path_exists(spark, f"{path}/codes"):
             codes = codes_to_dict(spark.read.parquet(f"{path}/codes"))
-        names = meta.get("feature_names") or [f"f{i}" for i in range(gbt.numFeatures)]
+        names = meta.get("feature_names", [])
         fills = {k: CleaningFit(v["table"], v["medians"], v["fills"]) for k, v in meta.get("fills", {}).items()}
         config = ModelConfig(**meta["config"]) if "config" in meta else ModelConfig()
         return CreditModel(gbt, names, meta.get("text_columns", []), codes, fills, config, meta.get("metrics", {}))
@@ -176,7 +182,7 @@ def train(features: DataFrame, config: ModelConfig | None = None, codes_from: Da
     # Each boosting level is a Spark job over every partition, so size partitions by rows, not files.
     # Hash placement and a sorted order make row sampling, and so the fit, repeatable.
     n_rows = sum(r["count"] for r in weights.collect())
-    spread = min(features.sparkSession.sparkContext.defaultParallelism, -(-n_rows // MIN_ROWS_PER_TRAINING_PARTITION))
+    spread = min(SMALL_TRAINING_PARTITIONS, -(-n_rows // MIN_ROWS_PER_TRAINING_PARTITION))
     partitions = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION), spread)
     placed = features.repartition(partitions, KEY).sortWithinPartitions(KEY)
     data = model.features(placed).select(

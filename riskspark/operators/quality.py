@@ -35,7 +35,7 @@ def validate_table(df: DataFrame, table: str, key: str = "SK_ID_CURR", label: st
         if dtypes[name] in _NUMERIC and name.startswith("AMT_"):
             aggs.append(F.count_if(F.col(name) < 0).alias(f"negative::{name}"))
         if dtypes[name] in _NUMERIC and name.startswith("DAYS_"):
-            aggs.append(F.count_if(F.col(name) > 0).alias(f"positive::{name}"))
+            aggs.append(F.count_if((F.col(name) > 0) & ~is_missing(F.col(name), fields[name])).alias(f"positive::{name}"))
     r = df.agg(*aggs).first().asDict()
     if key in dtypes:
         # Distinct keys in their own one-column pass: a distinct aggregate beside the other counts would

@@ -53,7 +53,7 @@ def sample_applicants(df: DataFrame, n: int | None = 1000, seed: int = 42) -> Da
         return per_applicant
     # Top-n by hash is a bounded ordered take (at most n rows per task, then n overall).
     chosen = per_applicant.select(KEY, seeded_hash(seed).alias("_h")).orderBy("_h", KEY).limit(n).select(KEY)
-    return per_applicant.join(F.broadcast(chosen), KEY, "left_semi")
+    return per_applicant.join(chosen, KEY, "left_semi")
 
 
 def class_weights(df: DataFrame) -> DataFrame:

@@ -16,21 +16,21 @@ from riskspark.operators.feature_table import build_features, check_spine
 from riskspark.operators.layout import pack_maps
 from riskspark.session import work_path
 from riskspark.sources.schemas import DATASET_TABLES, HISTORY_TABLES
-from riskspark.sources.tables import dataset_sizes, load_dataset, load_table, path_exists
+from riskspark.sources.tables import dataset_sizes, folder_version, load_dataset, load_table, path_exists
 
 FITTED_TABLES = ("application_train", "previous_application")
 
-# Feature tables already written in this session, by (application id, data folder, spine).
+# Feature tables already written in this session, by (application id, files of the data folder, spine).
 _WRITTEN: dict[tuple, str] = {}
 
 
-# Fill values already fitted in this session, by (application id, data folder, table, approximate).
+# Fill values already fitted in this session, by (application id, files of the data folder, table, approximate).
 _FITS: dict[tuple, CleaningFit] = {}
 
 
 def table_fit(spark: SparkSession, folder: str, table: str, approximate: bool = False) -> CleaningFit:
     """The fill values of `table` in `folder`, fitted once per session over all of its rows."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), table, approximate)
+    key = (spark.sparkContext.applicationId, folder_version(spark, folder), table, approximate)
     if key not in _FITS:
         _FITS[key] = fit_cleaning(table, load_table(spark, folder, table), approximate)
     return _FITS[key]
@@ -172,7 +172,7 @@ def write_feature_table(spark: SparkSession, folder: str, output: str, spine: st
 
 def feature_table_written(spark: SparkSession, folder: str, spine: str = "application_train") -> DataFrame:
     """The feature table of `folder`, written once per session under the shared work folder and read back."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), spine)
+    key = (spark.sparkContext.applicationId, folder_version(spark, folder), spine)
     path = _WRITTEN.get(key)
     if path is None or not path_exists(spark, f"{path}/_SUCCESS"):
         path = work_path(spark, f"features_{spine}")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,16 +25,10 @@ from riskspark.operators.model import KEY, LABEL, CreditModel, ModelConfig, feat
 from riskspark.operators.model import text_feature_columns, train
 from riskspark.plans.features import cleaned, feature_table_written, fit_fill_values
 from riskspark.session import ship_package, work_path
-from riskspark.sources.tables import load_table, path_exists
+from riskspark.sources.tables import folder_version, load_table, path_exists
 
-# Trees per model in the bundled report jobs; ModelConfig itself defaults to 1,000.
-REPORT_ROUNDS = 100
-
-_MODELS: dict[tuple, str] = {}
-
-
-def report_config(rounds: int = REPORT_ROUNDS) -> ModelConfig:
-    return ModelConfig(n_rounds=rounds)
+# Models fitted in this session and where they are saved, by (application id, files of the data folder, part, config).
+_MODELS: dict[tuple, tuple[CreditModel, str]] = {}
 
 
 def numeric_text_columns(spark: SparkSession, folder: str) -> list[str]:
@@ -58,19 +52,19 @@ def train_side(ft: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
 
 def fitted_model(spark: SparkSession, folder: str, part: str = "all", config: ModelConfig | None = None) -> tuple[CreditModel, str]:
     """The model trained on all feature-table rows (`part='all'`) or on the training side of the split
-    (`part='train'`), saved under the work folder once per session and loaded back."""
-    config = config or report_config()
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), part, json.dumps(asdict(config)))
-    path = _MODELS.get(key)
+    (`part='train'`), fitted once per session and saved under the work folder."""
+    config = config or ModelConfig()
+    key = (spark.sparkContext.applicationId, folder_version(spark, folder), part, json.dumps(asdict(config)))
+    model, path = _MODELS.get(key, (None, None))
     if path is None or not path_exists(spark, f"{path}/model/metadata"):
         ft = feature_table_written(spark, folder)
         rows = ft if part == "all" else train_side(ft, config.seed)[0]
-        model = train(rows, config, codes_from=ft, numeric_text=numeric_text_columns(spark, folder),
+        model = train(rows, config, numeric_text=numeric_text_columns(spark, folder),
                       fills=fit_fill_values(spark, folder))
         path = work_path(spark, f"model_{part}")
         model.save(path)
-        _MODELS[key] = path
-    return CreditModel.load(path), path
+        _MODELS[key] = model, path
+    return replace(model, metrics={}), path
 
 
 # ---- inputs of the model -------------------------------------------------
@@ -193,8 +187,7 @@ def holdout_train_evaluate(spark: SparkSession, folder: str, output: str | None
                                         "recall double, f1_score double, accuracy double")
 
 
-def cross_validate_rows(rows: DataFrame, config: ModelConfig, k: int = 5, codes_from: DataFrame | None = None,
-                        numeric_text: list[str] = ()) -> DataFrame:
+def cross_validate_rows(rows: DataFrame, config: ModelConfig, k: int = 5, numeric_text: list[str] = ()) -> DataFrame:
     """Per fold: a fresh model on the other folds scores the fold; rows counted and AUC computed."""
     spark = rows.sparkSession
     folds = sampling.stratified_folds(sampling.applicants(rows), k, config.seed).select(KEY, "fold")
@@ -203,8 +196,7 @@ def cross_validate_rows(rows: DataFrame, config: ModelConfig, k: int = 5, codes_
     def run_fold(f: int) -> tuple:
         fit_rows = with_fold.filter(F.col("fold") != f).drop("fold")
         test_rows = with_fold.filter(F.col("fold") == f).drop("fold")
-        model = train(fit_rows, config, codes_from=codes_from if codes_from is not None else rows,
-                      numeric_text=numeric_text)
+        model = train(fit_rows, config, numeric_text=numeric_text)
         scored = model.score(test_rows).select(F.col(LABEL).alias("label"), F.col("probability").alias("score"))
         auc = metrics.roc_auc(scored).first()["auc"]
         return (f, fit_rows.count(), test_rows.count(), auc)
@@ -219,7 +211,7 @@ def cross_validate_rows(rows: DataFrame, config: ModelConfig, k: int = 5, codes_
 def cross_validate(spark: SparkSession, folder: str, config: ModelConfig | None = None) -> DataFrame:
     """Five-fold cross-validated AUC over the whole feature table."""
     ft = feature_table_written(spark, folder)
-    return cross_validate_rows(ft, config or report_config(), 5, ft, numeric_text_columns(spark, folder))
+    return cross_validate_rows(ft, config or ModelConfig(), 5, numeric_text_columns(spark, folder))
 
 
 def evaluate_and_export(spark: SparkSession, folder: str, output: str | None = None,
@@ -229,14 +221,14 @@ def evaluate_and_export(spark: SparkSession, folder: str, output: str | None = N
     Writes under `output`/<YYYYMMDD_HHMMSS>: metrics.csv (one row), feature_importance.csv, the model and
     summary.json.
     """
-    config = config or report_config()
+    config = config or ModelConfig()
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     output = f"{output or work_path(spark, 'evaluation')}/{stamp}"
     ft = feature_table_written(spark, folder)
     train_rows, _ = train_side(ft, config.seed)
     scored = holdout_scores(spark, folder, config)
     m = _holdout_metrics(scored)
-    cv = cross_validate_rows(train_rows, config, 5, ft, numeric_text_columns(spark, folder))
+    cv = cross_validate_rows(train_rows, config, 5, numeric_text_columns(spark, folder))
     cv_stats = cv.agg(F.avg("auc").alias("mean"), F.stddev_pop("auc").alias("std")).first()
     report = spark.createDataFrame([(
         float(m["roc_auc"] or 0.0), float(m["precision"] or 0.0), float(m["recall"] or 0.0),
@@ -291,7 +283,7 @@ def approval_thresholds(spark: SparkSession, folder: str, step: float = 0.05) ->
     """Per approval cut on the probability of default (multiples of `step`): applications to score that
     fall below it, their expected defaults and expected loss, to choose an approval policy for a batch."""
     model, _ = fitted_model(spark, folder)
-    rows = scoring_features(spark, folder).withColumn("credit_amount", F.col("AMT_CREDIT"))
+    rows = scoring_features(spark, folder).dropDuplicates([KEY]).withColumn("credit_amount", F.col("AMT_CREDIT"))
     scored = model.score(rows).select("probability", "credit_amount")
     return metrics.approval_table(scored, "probability", "credit_amount", step)
 
@@ -325,8 +317,8 @@ def model_save_reload(spark: SparkSession, folder: str, output: str | None = Non
     before = model.score(ft).select(KEY, F.col("probability").alias("probability_before"))
 
     other = spark.newSession()
-    reloaded = CreditModel.load(f"{base}/full")
-    CreditModel.load(f"{base}/bare")
+    reloaded = CreditModel.load(f"{base}/full", other)
+    CreditModel.load(f"{base}/bare", other)
     after_rows = other.read.parquet(*ft.inputFiles()).dropDuplicates([KEY])
     reloaded.score(after_rows).select(KEY, F.col("probability").alias("probability_after")).write.mode(
         "overwrite").parquet(f"{base}/after")
@@ -448,29 +440,17 @@ def _last_round(aucs: list[tuple[int, float]], patience: int) -> tuple[int, int]
     return best_round, aucs[-1][0] if aucs else 0
 
 
-def boosting_rounds_curve(spark: SparkSession, folder: str, max_rounds: int = 1000, patience: int = 100,
-                          first_fit: int = 200) -> DataFrame:
+def boosting_rounds_curve(spark: SparkSession, folder: str, config: ModelConfig | None = None, patience: int = 100) -> DataFrame:
     """Held-out AUC and log-loss after each boosting round, until AUC has not improved for `patience` rounds.
 
-    The ensemble is fitted on the training side of the split with a growing
-    number of rounds (`first_fit`, doubled up to `max_rounds`) until the
-    stopping round falls inside the fitted ensemble.
+    All rounds are read from the one model fitted on the training side of the split.
     """
-    ft = feature_table_written(spark, folder)
-    train_rows, test_rows = train_side(ft)
-    rounds = min(first_fit, max_rounds)
-    while True:
-        config = report_config(rounds)
-        model, path = fitted_model(spark, folder, "train", config)
-        per_round = round_probabilities(spark, model, path, test_rows).persist()
-        aucs = metrics.auc_by(per_round.select("round", F.col(LABEL).alias("label"),
-                                               F.col("probability").alias("score")), "round")
-        pts = sorted((r["round"], r["auc"]) for r in aucs.collect())
-        best_round, last = _last_round(pts, patience)
-        if last - best_round >= patience or rounds >= max_rounds:
-            break
-        per_round.unpersist()
-        rounds = min(rounds * 2, max_rounds)
+    _, test_rows = train_side(feature_table_written(spark, folder))
+    model, path = fitted_model(spark, folder, "train", config)
+    per_round = round_probabilities(spark, model, path, test_rows).persist()
+    aucs = metrics.auc_by(per_round.select("round", F.col(LABEL).alias("label"), F.col("probability").alias("score")), "round")
+    pts = sorted((r["round"], r["auc"]) for r in aucs.collect())
+    best_round, last = _last_round(pts, patience)
     p = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
     y = F.col(LABEL).cast("double")
     loss = per_round.groupBy("round").agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("test_logloss"))

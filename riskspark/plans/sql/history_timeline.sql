@@ -9,7 +9,7 @@ WITH b AS (
   FROM credit_card_balance GROUP BY ALL
 ), i AS (
   SELECT SK_ID_CURR,
-         CAST(ceil(-CAST(trunc(coalesce(CASE WHEN isnan(DAYS_ENTRY_PAYMENT) THEN NULL ELSE DAYS_ENTRY_PAYMENT END, 0.0)) AS DOUBLE) / 30.0) AS BIGINT) AS month_before,
+         CAST(ceil(-CAST(trunc(coalesce(CASE WHEN isnan(DAYS_INSTALMENT) THEN NULL ELSE DAYS_INSTALMENT END, 0.0)) AS DOUBLE) / 30.0) AS BIGINT) AS month_before,
          count(*) FILTER (WHERE CAST(trunc(coalesce(CASE WHEN isnan(DAYS_ENTRY_PAYMENT) THEN NULL ELSE DAYS_ENTRY_PAYMENT END, 0.0)) AS BIGINT)
                               - CAST(trunc(coalesce(CASE WHEN isnan(DAYS_INSTALMENT) THEN NULL ELSE DAYS_INSTALMENT END, 0.0)) AS BIGINT) > 0) AS late_payments
   FROM installments_payments GROUP BY ALL

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from riskspark.functions.columns import DECIMAL_TEXT, as_number, truncate_long
 from riskspark.sources.schemas import DATASET_TABLES, declared_schema
 
 # Text that means "no value" in delivered CSV files.
@@ -29,6 +30,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_version(spark: SparkSession, folder: str) -> tuple:
+    """Path, size and time of change of every file below `folder`: another tuple once any input has changed."""
+    fs, hpath = _fs_and_path(spark, folder)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def _is_empty_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     status = fs.getFileStatus(hpath)
@@ -56,8 +67,11 @@ def cast_declared(df: DataFrame, schema: StructType) -> DataFrame:
         if target is None or dtype == target.simpleString():
             cols.append(F.col(name))
         elif target.simpleString() == "bigint" and dtype == "string":
-            as_double = F.col(name).try_cast("double")
-            cols.append(F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")).alias(name))
+            # Whole numbers are read as they stand: as doubles, long keys would lose their last digits.
+            as_long = F.coalesce(F.trim(name).try_cast("bigint"), truncate_long(as_number(name, StringType())))
+            cols.append(F.when(F.col(name).rlike(DECIMAL_TEXT), as_long).alias(name))
+        elif target.simpleString() == "double" and dtype == "string":
+            cols.append(F.when(F.col(name).rlike(DECIMAL_TEXT) | F.lower(F.trim(name)).isin("nan"), F.col(name).try_cast("double")).alias(name))
         else:
             cols.append(F.col(name).try_cast(target).alias(name))
     return df.select(cols)
