@@ -50,7 +50,7 @@ def test_codes_come_from_the_rows_trained_on_and_bare_models_do_not_score(spark,
 def test_missing_days_are_not_positive(spark):
     rows = spark.createDataFrame([(1, 0, float("nan")), (2, 1, 5.0)], "SK_ID_CURR long, TARGET int, DAYS_BIRTH double")
     found = [r for r in validate_table(rows, "application_train").collect() if "DAYS_BIRTH" in str(r)]
-    assert len(found) == 1 and 1 in found[0] and 2 not in found[0]
+    assert len(found) == 1 and found[0]["violations"] == 1
 
 
 def test_a_score_on_a_cut_is_above_it(spark):
