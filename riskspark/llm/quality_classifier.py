@@ -73,12 +73,14 @@ def train_embeddings(texts: pa.Array, labels: np.ndarray, dimensions: int = 8, e
     """
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(1 << BUCKET_BITS), float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))))
-    features = feature_buckets(texts)
     bags = []
-    for i in range(len(labels)):
-        buckets, counts = np.unique(np.concatenate([b[at[i]:at[i + 1]] for b, at in features]), return_counts=True)
-        if len(buckets):
-            bags.append((buckets, (counts / counts.sum())[:, None], int(labels[i])))
+    rows = pa.record_batch({"text": texts, "label": labels})
+    for part in slices(iter([rows])):  # features take many times the texts' memory, so a slice at a time
+        features = feature_buckets(part["text"])
+        for i, label in enumerate(part["label"].to_pylist()):
+            buckets, counts = np.unique(np.concatenate([b[at[i]:at[i + 1]] for b, at in features]), return_counts=True)
+            if len(buckets):
+                bags.append((buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)[:, None], label))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dimensions, 1 / dimensions, (1 << BUCKET_BITS, dimensions))
     layer, bias = np.zeros((2, dimensions)), np.zeros(2)
