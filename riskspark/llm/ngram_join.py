@@ -31,6 +31,7 @@ MIN_SIMILARITY = 80  # percent
 # The order knows this many of the most frequent n-grams; it may be any order, so the number changes no result.
 FREQUENT_NGRAMS = 100_000
 PARITY_BITS = 1024
+SLICE_BYTES = 1 << 19  # of text at a time; the arrays of its n-grams take many times that
 _COUNTED_AT_ONCE = 4_000_000
 
 
@@ -114,7 +115,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
             nothing = pa.nulls(n, pa.int64())
             return pa.record_batch([nothing, nothing, nothing, nothing, pa.array(found[often].view(np.int64)), pa.array(times[often])], names=names)
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             hashes, first = ngram_hashes(batch["text"])
             sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
             prints = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), np.int64).reshape(-1, 2)
@@ -147,7 +148,7 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, order, similarity: int, pa
     pairs = spark.read.parquet(f"{path}/candidates")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             hashes, first = ngram_hashes(batch["text"])
             ranked = order.value.ranked(hashes)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ngrams": [np.unique(ranked[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]})
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, similarity: int = MIN_SIMILARITY) -> DataFr
 
     def first_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             hashes, first = ngram_hashes(batch["text"])
             ranked = order.value.ranked(hashes)
             ids, starts, lengths = [], [], []
@@ -218,7 +219,7 @@ def near_duplicates(docs: DataFrame, similarity: int = MIN_SIMILARITY) -> DataFr
     shared = spark.read.parquet(path)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             hashes, first = ngram_hashes(batch["text"])
             ranked = order.value.ranked(hashes)
             sets = [np.unique(ranked[a:b]) for a, b in zip(first[:-1], first[1:])]

@@ -35,7 +35,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, SLICE_BYTES)
+            size = n + n // 4
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
@@ -108,14 +108,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that the texts of each hold at most SLICE_BYTES, or are a single one."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that the texts of each hold at most `size` bytes, or are a single one."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(ends):
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
             at = to
 
