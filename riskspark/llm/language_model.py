@@ -6,6 +6,10 @@ longer one would have predicted are excluded. A word-count model with add-one
 smoothing gives a base to compare with. Both learn from documents that are not held out.
 
 Texts are scored as their words, A to Z in lower case, with one space between and an end.
+
+No task holds the whole model. Texts are dealt into blocks, and each block lists the words
+and byte sequences it has. Those are counted over the corpus and predicted once each, in
+groups that end in the same two bytes, and go back to the blocks that asked for them.
 """
 
 from __future__ import annotations
@@ -14,19 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.llm.words import Words, mix, slices, sums_per_text
 from riskspark.session import ship_package, work_path
 
 ORDER = 5
-# The trie keeps this many contexts of each length, the most frequent ones; it bounds what every task holds.
-CONTEXTS = 60_000
-# Counts of this many frequent words go to every task; those of all others are joined.
-FREQUENT_WORDS = 200_000
+BLOCK_BYTES = 64 << 20  # of text in a block, which looks up each of its words and byte sequences once
+BLOCK_KEYS = 4_000_000  # words and byte sequences after which a block ends early
+PREDICTED_AT_ONCE = 500_000
 _END = 10
+_GRAM, _WORD, _TEXT = range(3)  # kinds of row in a block, in the order in which they are read
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -140,111 +145,182 @@ class PartialMatching:
         return out
 
 
-def _counted(docs: DataFrame, lister, name: str) -> DataFrame:
-    """Counts of the 64-bit values that `lister` finds in the texts, summed over all tasks."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, times, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+class _Tally:
+    """Distinct 64-bit keys and how often each is in texts to learn from."""
 
-        def merged():
-            found, number = np.unique(np.concatenate(waiting), return_counts=True)
-            both, where = np.unique(np.concatenate([values, found]), return_inverse=True)
-            return both, np.bincount(where, np.concatenate([times, number]), len(both)).astype(np.int64)
+    def __init__(self) -> None:
+        self.keys, self.times, self.waiting = np.zeros(0, np.uint64), np.zeros(0), []
 
-        for batch in slices(batches):
-            waiting.append(lister(batch["text"]))
-            size += len(waiting[-1])
-            if size > 4_000_000:
-                values, times = merged()
-                waiting, size = [], 0
-                if len(values) > 4_000_000:
-                    yield pa.record_batch({name: values.view(np.int64), "times": times})
-                    values, times = values[:0], times[:0]
-        if waiting:
-            values, times = merged()
-        yield pa.record_batch({name: values.view(np.int64), "times": times})
-
-    return docs.select("text").mapInArrow(count, f"{name} long, times long").groupBy(name).agg(F.sum("times").alias("times"))
-
-
-def train_partial_matching(docs: DataFrame, contexts: int = CONTEXTS) -> PartialMatching:
-    """Counts all contexts of all texts and keeps the most frequent of each length with all their branches."""
-    path = work_path(docs.sparkSession, "contexts")
-    _counted(docs, lambda texts: symbols(texts)[0], "gram").write.parquet(path)
-    counted = docs.sparkSession.read.parquet(path)
-    grams, counts = [], []
+    def add(self, keys: np.ndarray, learn: bool) -> None:
+        counted = pc.value_counts(pa.array(keys))
+        self.waiting.append((counted.field(0).to_numpy(), counted.field(1).to_numpy() * float(learn)))
+        if sum(len(k) for k, _ in self.waiting) > BLOCK_KEYS:
+            self.merge()
+
+    def merge(self) -> None:
+        keys, times = zip((self.keys, self.times), *self.waiting)
+        self.keys, where = np.unique(np.concatenate(keys), return_inverse=True)
+        self.times, self.waiting = np.bincount(where, np.concatenate(times), len(self.keys)), []
+
+
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's words and of its end, and the texts' offsets among them."""
+    words = Words(texts, lower=True)
+    return np.insert(words.hashes(), words.first[1:], np.uint64(_END)), words.first + np.arange(len(words.first))
+
+
+def partial_matching(grams: np.ndarray, times: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None) -> PartialMatching:
+    """The model of some grams of ORDER + 1 bytes and their counts.
+
+    If the grams are only those with certain last two bytes of context, `pairs` gives
+    all two-byte grams of the corpus and their counts.
+    """
+    levels = []
     for k in range(ORDER + 1):
-        branches = (counted.groupBy(F.col("gram").bitwiseAND(F.lit((1 << (8 * k + 8)) - 1)).alias("gram")).agg(F.sum("times").alias("times"))
-                    .withColumn("context", F.shiftright("gram", 8)))
-        usual = branches.groupBy("context").agg(F.sum("times").alias("total")).orderBy(F.desc("total"), "context").limit(contexts)
-        top = branches.join(F.broadcast(usual.select("context")), "context").select("gram", "times").toArrow()
-        own, times = top["gram"].to_numpy().astype(np.uint64), top["times"].to_numpy().astype(float)
-        by_gram = np.argsort(own)
-        own, times = own[by_gram], times[by_gram]
-        if k:
-            kept = np.isin(own & np.uint64((1 << (8 * k)) - 1), grams[-1])
-            own, times = own[kept], times[kept]
-        grams.append(own)
-        counts.append(times)
-    return PartialMatching(grams, counts)
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of all `docs` under models of `training`.
-
-    Gives doc_id, n_tokens (words and one end), n_known (those that training has),
+        longer, counts = pairs if pairs is not None and k < 2 else (grams, times)
+        own, where = np.unique(longer & np.uint64((1 << (8 * k + 8)) - 1), return_inverse=True)
+        levels.append((own, np.bincount(where, counts, len(own))))
+    return PartialMatching([own for own, _ in levels], [counts for _, counts in levels])
+
+
+def _blocks(docs: DataFrame, path: str) -> DataFrame:
+    """Writes and returns texts dealt into blocks, with a row for each gram and word of a block."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, tallies, kinds = TaskContext.get().partitionId() << 32, 0, (_Tally(), _Tally()), None
+
+        def rows(kind: int, n: int, **columns) -> pa.RecordBatch:
+            given = {"block": np.full(n, block), "kind": np.full(n, kind, np.int8)} | columns
+            return pa.record_batch({c: given.get(c, pa.nulls(n, t)) for c, t in kinds.items()})
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for kind, tally in enumerate(tallies):
+                tally.merge()
+                yield rows(kind, len(tally.keys), key=tally.keys.view(np.int64), times=tally.times.astype(np.int64))
+
+        for batch in slices(batches):
+            kinds = {"block": pa.int64(), "kind": pa.int8(), "key": pa.int64(), "times": pa.int64(),
+                     "doc_id": batch["doc_id"].type, "text": batch["text"].type}
+            yield rows(_TEXT, len(batch), doc_id=batch["doc_id"], text=batch["text"])
+            for learn in (True, False):
+                texts = batch["text"].filter(pc.equal(batch["learn"], learn))
+                if len(texts):
+                    tallies[_GRAM].add(symbols(texts)[0], learn)
+                    tallies[_WORD].add(tokens(texts)[0], learn)
+            size += batch["text"].nbytes
+            if size > BLOCK_BYTES or len(tallies[_GRAM].keys) + len(tallies[_WORD].keys) > BLOCK_KEYS:
+                yield from counted()
+                block, size, tallies = block + 1, 0, (_Tally(), _Tally())
+        if size:
+            yield from counted()
+
+    schema = docs.sparkSession.createDataFrame([], "block long, kind byte, key long, times long").schema
+    for column in docs.select("doc_id", "text").schema:
+        schema = schema.add(column.name, column.dataType)
+    docs.mapInArrow(deal, schema).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _predicted(counts: DataFrame) -> DataFrame:
+    """The log probability of the last byte of every gram, learned from the counts of all grams."""
+    spark = counts.sparkSession
+    pairs = (counts.where("times > 0").groupBy(F.col("key").bitwiseAND(F.lit(0xFFFF)).alias("pair"))
+             .agg(F.sum("times").alias("times")).toArrow())  # 65,536 at most
+    pairs = spark.sparkContext.broadcast((pairs["pair"].to_numpy().astype(np.uint64), pairs["times"].to_numpy().astype(float)))
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scored(grams: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+            model = partial_matching(grams[times > 0], times[times > 0], pairs.value)
+            return pa.record_batch({"key": grams.view(np.int64), "value": model.log10(grams)})
+
+        grams, times, waiting, size = np.zeros(0, np.uint64), np.zeros(0), [], 0
+        for batch in batches:
+            waiting.append((batch["key"].to_numpy().view(np.uint64), batch["times"].to_numpy().astype(float)))
+            size += len(batch)
+            if size > PREDICTED_AT_ONCE:
+                grams, times = (np.concatenate(c) for c in zip((grams, times), *waiting))
+                ending = (grams >> np.uint64(8)) & np.uint64(0xFFFF)
+                whole = int(np.searchsorted(ending, ending[-1]))  # the last ending may go on in the next batch
+                if whole:
+                    yield scored(grams[:whole], times[:whole])
+                grams, times, waiting, size = grams[whole:], times[whole:], [], 0
+        grams, times = (np.concatenate(c) for c in zip((grams, times), *waiting))
+        if len(grams):
+            yield scored(grams, times)
+
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    return counts.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending").mapInArrow(predict, "key long, value double")
+
+
+class _Lookup:
+    """Values by 64-bit key."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        coded = pc.dictionary_encode(pa.array(keys))
+        return self.values[np.searchsorted(self.keys, coded.dictionary.to_numpy())][coded.indices.to_numpy()]
+
+
+def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of each text, from rows of whole blocks in which grams and words come first."""
+    waiting, lookups = ([], []), None
+    for batch in batches:
+        kind, block = batch["kind"].to_numpy(), batch["block"].to_numpy()
+        edges = np.flatnonzero((kind[1:] != kind[:-1]) | (block[1:] != block[:-1])) + 1
+        for start, end in zip([0, *edges], [*edges, len(batch)]):
+            rows = batch.slice(start, end - start)
+            if start == end:
+                continue
+            if kind[start] != _TEXT:
+                if lookups is not None:
+                    waiting, lookups = ([], []), None
+                waiting[kind[start]].append((rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy()))
+                continue
+            if lookups is None:
+                lookups = [_Lookup(*(np.concatenate(c) for c in zip(*w))) for w in waiting]
+                waiting = ([], [])
+            for texts in slices([rows]):
+                grams, of_grams = symbols(texts["text"])
+                words, of_words = tokens(texts["text"])
+                times = lookups[_WORD].get(words)
+                yield pa.record_batch({
+                    "doc_id": texts["doc_id"], "n_tokens": np.diff(of_words), "n_known": sums_per_text((times > 0).astype(np.int64), of_words),
+                    "weight": sums_per_text(np.log10(times + 1), of_words), "score": sums_per_text(lookups[_GRAM].get(grams), of_grams)})
+
+
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """Scores of all `docs` under models of those rows for which `learn` holds.
+
+    Gives doc_id, n_tokens (words and one end), n_known (those that the learned rows have),
     train_tokens, base_score and score, both log10 probabilities. Null and empty texts
-    are an end alone. Without training texts all bytes and words are alike new. Repeated
+    are an end alone. Without rows to learn from all bytes and words are alike new. Repeated
     rows are scored each by itself.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    model = spark.sparkContext.broadcast(train_partial_matching(training))
-    path = work_path(spark, "word_scores")
-    _counted(training, lambda texts: Words(texts, lower=True).hashes(), "word").write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
-    ends = training.count()
-    distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0))).first()
-    distinct, total = distinct + (ends > 0), total + ends
-    top = words.orderBy(F.desc("times"), "word").limit(FREQUENT_WORDS).toArrow()
-    by_word = np.argsort(top["word"].to_numpy().view(np.uint64))
-    frequent = spark.sparkContext.broadcast((np.append(top["word"].to_numpy().view(np.uint64)[by_word], np.uint64(2**64 - 1)),
-                                             np.append(top["times"].to_numpy()[by_word], 0)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times = frequent.value
-        row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches):
-            grams, offsets = symbols(batch["text"])
-            found = Words(batch["text"], lower=True)
-            hashes = found.hashes()
-            at = np.searchsorted(keys, hashes)
-            common = (keys[at] == hashes) & (times[at] > 0)
-            others = np.concatenate([[0], np.cumsum(~common)])[found.first]
-            others = pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(hashes[~common].view(np.int64)))
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "row": row + np.arange(len(batch)), "n_tokens": found.counts + 1,
-                "known": sums_per_text(common.astype(np.int64), found.first) + (ends > 0),
-                "weight": sums_per_text(np.where(common, np.log10(times[at] + 1.0), 0), found.first) + np.log10(ends + 1),
-                "score": sums_per_text(model.value.log10(grams), offsets), "others": others})
-            row += len(batch)
-
+    path = work_path(spark, "language_model")
+    blocks = _blocks(docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn")), f"{path}/blocks")
+    asked = blocks.where(F.col("kind") < _TEXT).select("block", "kind", "key", "times")
+    asked.groupBy("kind", "key").agg(F.sum("times").alias("times")).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
+    words = counts.where(F.col("kind") == _WORD)
+    total, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0)).first()
+    values = (_predicted(counts.where(F.col("kind") == _GRAM).select("key", "times")).select(F.lit(_GRAM).cast("byte").alias("kind"), "key", "value")
+              .union(words.select("kind", "key", F.col("times").cast("double"))))
+    answers = asked.join(values, ["kind", "key"]).select("block", "kind", "key", "value")
+    texts = blocks.where(F.col("kind") == _TEXT).select("block", "kind", "doc_id", "text")
     schema = docs.select("doc_id").schema
-    for name, kind in (("row", "long"), ("n_tokens", "long"), ("known", "long"), ("weight", "double"), ("score", "double")):
+    for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("weight", "double"), ("score", "double")):
         schema = schema.add(name, kind)
-    others = spark.createDataFrame([], "others array<long>").schema["others"]
-    docs.select("doc_id", "text").mapInArrow(score, schema.add(others)).write.parquet(f"{path}/scores")
-    scores = spark.read.parquet(f"{path}/scores")
-    rare = (scores.select("row", F.explode("others").alias("word")).join(words, "word").groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("times") + 1)).alias("rare_weight")))
-    return (scores.drop("others").join(rare, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("weight") + F.coalesce("rare_weight", F.lit(0.0))
-                     - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score"))
+    scores = (answers.unionByName(texts, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "kind")
+              .mapInArrow(_scored, schema))
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                         (F.col("weight") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
 
 
 def corpus_scores(spark, folder: str) -> DataFrame:
     """Scores of all the folder's documents, learned from those that are not held out."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    scores = score_texts(docs, docs.where(~held_out()))
+    scores = score_texts(spark.read.parquet(f"{folder}/documents.parquet"), ~held_out())
     return scores.select("doc_id", held_out().alias("held_out"), *(c for c in scores.columns if c != "doc_id"))

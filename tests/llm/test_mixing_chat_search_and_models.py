@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riskspark.llm.chat_formatting import FOLLOWS, format_conversations, moves, repair
-from riskspark.llm.language_model import ORDER, held_out, score_texts, train_partial_matching
+from riskspark.llm import language_model
+from riskspark.llm.language_model import ORDER, held_out, partial_matching, score_texts, symbols
 from riskspark.llm.nearest_neighbours import nearest_neighbours
 from riskspark.llm.source_mixing import calibrated, mix_sources, rake
 from tests.llm.corpora import documents, odd_documents, random_words
@@ -91,9 +92,12 @@ def test_neighbours_are_exact_and_nearly_complete(spark):
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_next_bytes_share_all_probability(spark):
-    texts = [" ".join(random_words(i, 60, 30)) for i in range(40)]
-    model = train_partial_matching(documents(spark, texts), contexts=100)
+def plain_model(texts):
+    return partial_matching(*(c.astype(t) for c, t in zip(np.unique(symbols(pa.array(texts, pa.string()))[0], return_counts=True), (np.uint64, float))))
+
+
+def test_next_bytes_share_all_probability():
+    model = plain_model([" ".join(random_words(i, 60, 30)) for i in range(40)])
     for context in (b"w1 w2", b"\n\n\n\n\n", b"zzzzz", b"zzzzw", b"zz w1"):
         grams = np.array([int.from_bytes(context + bytes([b]), "big") & ((1 << (8 * ORDER + 8)) - 1) for b in range(256)], np.uint64)
         assert abs((10 ** model.log10(grams)).sum() - 1) < 1e-4
@@ -103,11 +107,12 @@ def test_scores_equal_plain_counts_and_beat_them(spark):
     texts = [" ".join(random_words(i % 30, 80, 3000)) + f" only{i}" for i in range(300)] + [None, "", "New WORDS here"]
     docs = documents(spark, texts)
     training = docs.where(~held_out())
+    model = plain_model([r["text"] for r in training.collect()])
     learned = [t for r in training.collect() for t in [*(r["text"] or "").lower().split(), "\n"]]
     counts = {}
     for token in learned:
         counts[token] = counts.get(token, 0) + 1
-    rows = {r["doc_id"]: r for r in score_texts(docs, training).collect()}
+    rows = {r["doc_id"]: r for r in score_texts(docs, ~held_out()).collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
         tokens = [*(text or "").lower().split(), "\n"]
@@ -115,6 +120,19 @@ def test_scores_equal_plain_counts_and_beat_them(spark):
         r = rows[i]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(t in counts for t in tokens), len(learned))
         assert abs(r["base_score"] - base) < 1e-6 * abs(base) and r["score"] < 0
+        assert abs(r["score"] - model.log10(symbols(pa.array([text], pa.string()))[0]).sum()) < 1e-4 * abs(r["score"])
     assert np.mean([rows[i]["score"] > rows[i]["base_score"] for i in range(300)]) > 0.9
     odd = odd_documents(spark)
-    assert score_texts(odd, odd.limit(0)).count() == odd.count() and score_texts(odd.limit(0), odd).count() == 0
+    assert score_texts(odd, F.lit(False)).count() == odd.count() and score_texts(odd.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    docs = documents(spark, [" ".join(random_words(i, 60, 500)) for i in range(80)]).coalesce(1)
+    whole = sorted((r["doc_id"], r["n_known"], round(r["score"], 3)) for r in score_texts(docs, ~held_out()).collect())
+    for name, size in (("BLOCK_BYTES", 1000), ("PREDICTED_AT_ONCE", 50)):
+        monkeypatch.setattr(language_model, name, size)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert sorted((r["doc_id"], r["n_known"], round(r["score"], 3)) for r in score_texts(docs, ~held_out()).collect()) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
