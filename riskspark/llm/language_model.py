@@ -27,9 +27,11 @@ from riskspark.llm.words import Words, mix, slices, sums_per_text
 from riskspark.session import ship_package, work_path
 
 ORDER = 5
-BLOCK_BYTES = 64 << 20  # of text in a block, which looks up each of its words and byte sequences once
+BLOCK_BYTES = 128 << 20  # of text in a block, which looks up each of its words and byte sequences once
 BLOCK_KEYS = 4_000_000  # words and byte sequences after which a block ends early
-PREDICTED_AT_ONCE = 500_000
+TALLIED_AT_ONCE = 1_000_000
+PREDICTED_AT_ONCE = 200_000
+SLICE_BYTES = 1 << 19  # of text at a time; the arrays of its byte sequences take many times that
 _END = 10
 _GRAM, _WORD, _TEXT = range(3)  # kinds of row in a block, in the order in which they are read
 
@@ -154,7 +156,7 @@ class _Tally:
     def add(self, keys: np.ndarray, learn: bool) -> None:
         counted = pc.value_counts(pa.array(keys))
         self.waiting.append((counted.field(0).to_numpy(), counted.field(1).to_numpy() * float(learn)))
-        if sum(len(k) for k, _ in self.waiting) > BLOCK_KEYS:
+        if sum(len(k) for k, _ in self.waiting) > TALLIED_AT_ONCE:
             self.merge()
 
     def merge(self) -> None:
@@ -195,9 +197,11 @@ def _blocks(docs: DataFrame, path: str) -> DataFrame:
         def counted() -> Iterator[pa.RecordBatch]:
             for kind, tally in enumerate(tallies):
                 tally.merge()
-                yield rows(kind, len(tally.keys), key=tally.keys.view(np.int64), times=tally.times.astype(np.int64))
+                for at in range(0, len(tally.keys), 100_000):
+                    keys, times = tally.keys[at:at + 100_000], tally.times[at:at + 100_000]
+                    yield rows(kind, len(keys), key=keys.view(np.int64), times=times.astype(np.int64))
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             kinds = {"block": pa.int64(), "kind": pa.int8(), "key": pa.int64(), "times": pa.int64(),
                      "doc_id": batch["doc_id"].type, "text": batch["text"].type}
             yield rows(_TEXT, len(batch), doc_id=batch["doc_id"], text=batch["text"])
@@ -230,7 +234,7 @@ def _predicted(counts: DataFrame) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def scored(grams: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
             model = partial_matching(grams[times > 0], times[times > 0], pairs.value)
-            return pa.record_batch({"key": grams.view(np.int64), "value": model.log10(grams)})
+            return pa.record_batch({"key": grams.view(np.int64), "value": model.log10(grams).astype(np.float32).astype(float)})
 
         grams, times, waiting, size = np.zeros(0, np.uint64), np.zeros(0), [], 0
         for batch in batches:
@@ -281,7 +285,7 @@ def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if lookups is None:
                 lookups = [_Lookup(*(np.concatenate(c) for c in zip(*w))) for w in waiting]
                 waiting = ([], [])
-            for texts in slices([rows]):
+            for texts in slices([rows], size=SLICE_BYTES):
                 grams, of_grams = symbols(texts["text"])
                 words, of_words = tokens(texts["text"])
                 times = lookups[_WORD].get(words)
