@@ -19,6 +19,7 @@ from riskspark.functions.catalogue import tag_groups
 from riskspark.functions.columns import band_advice, format_percentage, predicted_class, risk_band
 from riskspark.operators import metrics, sampling
 from riskspark.operators.cleaning import PRESETS
+from riskspark.operators.early_stopping import PATIENCE, grow
 from riskspark.operators.encoding import fit_category_codes
 from riskspark.operators.explain import feature_contributions as explain_rows
 from riskspark.operators.model import KEY, LABEL, CreditModel, ModelConfig, feature_importance as split_importance
@@ -50,6 +51,30 @@ def train_side(ft: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     return joined.filter(~F.col("is_test")).drop("is_test"), joined.filter(F.col("is_test")).drop("is_test")
 
 
+def watched_rounds(rows: DataFrame, watched: DataFrame, config: ModelConfig, numeric_text: list[str],
+                   patience: int = PATIENCE) -> tuple[tuple[CreditModel, str], list, int, int]:
+    """Fits `rows` until more rounds stop helping `watched`: the longest fit and its folder, AUC by round, best and last round."""
+    spark = rows.sparkSession
+
+    def fit(rounds: int) -> tuple[CreditModel, str]:
+        model, path = train(rows, replace(config, n_rounds=rounds), numeric_text=numeric_text), work_path(spark, "boosting")
+        model.gbt.write().save(f"{path}/model")
+        return model, path
+
+    def aucs_of(fitted: tuple[CreditModel, str]) -> list[tuple[int, float]]:
+        scored = round_probabilities(spark, *fitted, watched).select("round", F.col(LABEL).alias("label"), F.col("probability").alias("score"))
+        return sorted((r["round"], r["auc"]) for r in metrics.auc_by(scored, "round").collect())
+
+    return grow(fit, aucs_of, config.n_rounds, patience)
+
+
+def train_stopping_early(rows: DataFrame, config: ModelConfig, numeric_text: list[str], fills: dict | None = None) -> CreditModel:
+    """The model of all `rows`, with as many rounds as were best for a fifth of its applicants while they were kept out."""
+    fitted, watched = train_side(rows, config.seed + 1)
+    _, _, best, _ = watched_rounds(fitted, watched, config, numeric_text)
+    return train(rows, replace(config, n_rounds=best), numeric_text=numeric_text, fills=fills)
+
+
 def fitted_model(spark: SparkSession, folder: str, part: str = "all", config: ModelConfig | None = None) -> tuple[CreditModel, str]:
     """The model trained on all feature-table rows (`part='all'`) or on the training side of the split
     (`part='train'`), fitted once per session and saved under the work folder."""
@@ -59,8 +84,7 @@ def fitted_model(spark: SparkSession, folder: str, part: str = "all", config: Mo
     if path is None or not path_exists(spark, f"{path}/model/metadata"):
         ft = feature_table_written(spark, folder)
         rows = ft if part == "all" else train_side(ft, config.seed)[0]
-        model = train(rows, config, numeric_text=numeric_text_columns(spark, folder),
-                      fills=fit_fill_values(spark, folder))
+        model = train_stopping_early(rows, config, numeric_text_columns(spark, folder), fit_fill_values(spark, folder))
         path = work_path(spark, f"model_{part}")
         model.save(path)
         _MODELS[key] = model, path
@@ -196,7 +220,7 @@ def cross_validate_rows(rows: DataFrame, config: ModelConfig, k: int = 5, numeri
     def run_fold(f: int) -> tuple:
         fit_rows = with_fold.filter(F.col("fold") != f).drop("fold")
         test_rows = with_fold.filter(F.col("fold") == f).drop("fold")
-        model = train(fit_rows, config, numeric_text=numeric_text)
+        model = train_stopping_early(fit_rows, config, numeric_text)
         scored = model.score(test_rows).select(F.col(LABEL).alias("label"), F.col("probability").alias("score"))
         auc = metrics.roc_auc(scored).first()["auc"]
         return (f, fit_rows.count(), test_rows.count(), auc)
@@ -429,33 +453,53 @@ def round_probabilities(spark: SparkSession, model: CreditModel, model_path: str
         "round", (F.col("round") + 1).cast("int"))
 
 
-def _last_round(aucs: list[tuple[int, float]], patience: int) -> tuple[int, int]:
-    """(best round, last round): fitting stops once `patience` rounds pass without a strict AUC gain."""
-    best_round, best = 0, None
-    for r, auc in aucs:
-        if auc is not None and (best is None or auc > best):
-            best_round, best = r, auc
-        if r - best_round >= patience:
-            return best_round, r
-    return best_round, aucs[-1][0] if aucs else 0
+def boosting_rounds_curve(spark: SparkSession, folder: str, config: ModelConfig | None = None, patience: int = PATIENCE) -> DataFrame:
+    """Held-out AUC and log-loss after each boosting round, until AUC has not improved for `patience` rounds."""
+    train_rows, test_rows = train_side(feature_table_written(spark, folder))
+    fitted, aucs, best, last = watched_rounds(train_rows, test_rows, config or ModelConfig(), numeric_text_columns(spark, folder), patience)
+    p = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    y = F.col(LABEL).cast("double")
+    loss = (round_probabilities(spark, *fitted, test_rows).where(F.col("round") <= last).groupBy("round")
+            .agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("test_logloss")))
+    curve = spark.createDataFrame(aucs, "round int, test_auc double").join(loss, "round")
+    return curve.select("round", "test_auc", "test_logloss", (F.col("round") == best).alias("is_best"))
 
 
-def boosting_rounds_curve(spark: SparkSession, folder: str, config: ModelConfig | None = None, patience: int = 100) -> DataFrame:
-    """Held-out AUC and log-loss after each boosting round, until AUC has not improved for `patience` rounds.
+def early_stopped_training(spark: SparkSession, folder: str, output: str | None = None, config: ModelConfig | None = None) -> DataFrame:
+    """Train until 100 rounds bring no better AUC on applicants kept out of the fit; save the model of the best round.
 
-    All rounds are read from the one model fitted on the training side of the split.
+    A fifth of the applicants are for the test alone and a fifth of the others only watch.
     """
-    _, test_rows = train_side(feature_table_written(spark, folder))
-    model, path = fitted_model(spark, folder, "train", config)
-    per_round = round_probabilities(spark, model, path, test_rows).persist()
-    aucs = metrics.auc_by(per_round.select("round", F.col(LABEL).alias("label"), F.col("probability").alias("score")), "round")
-    pts = sorted((r["round"], r["auc"]) for r in aucs.collect())
-    best_round, last = _last_round(pts, patience)
-    p = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    y = F.col(LABEL).cast("double")
-    loss = per_round.groupBy("round").agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("test_logloss"))
-    curve = spark.createDataFrame(pts, "round int, test_auc double").join(loss, "round").filter(F.col("round") <= last)
-    return curve.select("round", "test_auc", "test_logloss", (F.col("round") == best_round).alias("is_best"))
+    config = config or ModelConfig()
+    others, test = train_side(feature_table_written(spark, folder), config.seed)
+    fitted, watching = train_side(others, config.seed + 1)
+    numeric_text = numeric_text_columns(spark, folder)
+    _, aucs, best, last = watched_rounds(fitted, watching, config, numeric_text)
+    model = train(fitted, replace(config, n_rounds=best), numeric_text=numeric_text, fills=fit_fill_values(spark, folder))
+    test_auc = metrics.roc_auc(model.score(test), LABEL, "probability").first()["auc"]
+    model.metrics = {"roc_auc": test_auc, "watching_auc": dict(aucs)[best]}
+    model.save(output or work_path(spark, "early_stopped_model"))
+    sizes = [rows.select(KEY).distinct().count() for rows in (fitted, watching, test)]
+    return spark.createDataFrame([(*sizes, last, best, dict(aucs)[best], test_auc)],
+                                 "fitted_applicants bigint, watching_applicants bigint, test_applicants bigint, "
+                                 "rounds_done int, best_round int, watching_auc double, test_auc double")
+
+
+def model_roc_curve(spark: SparkSession, folder: str, config: ModelConfig | None = None) -> DataFrame:
+    """ROC curve of the trained model on held-out applicants."""
+    return metrics.roc_curve(holdout_scores(spark, folder, config), LABEL, "probability")
+
+
+def model_class_report(spark: SparkSession, folder: str, config: ModelConfig | None = None) -> DataFrame:
+    """Class report of the trained model on held-out applicants, with the confusion matrix as predicted_0 and predicted_1."""
+    scored = holdout_scores(spark, folder, config).select(F.col(LABEL).alias("label"), F.col("probability").alias("score"))
+    cells = metrics.confusion_matrix(scored)
+    predicted = [F.sum(F.when(F.col("predicted") == k, F.col("count")).otherwise(0)).alias(f"predicted_{k}") for k in (0, 1)]
+    matrix = cells.groupBy(F.col("actual").cast("string").alias("actual")).agg(*predicted).union(cells.agg(F.lit("all").alias("actual"), *predicted))
+    report = metrics.classification_report(scored)
+    row = F.when(F.col("label").isin("0", "1"), F.col("label")).otherwise("all")
+    return (report.join(matrix, row == F.col("actual"))
+            .select("label", "predicted_0", "predicted_1", "precision", "recall", "f1_score", "support"))
 
 
 def dashboard_model_run(spark: SparkSession, folder: str, explained: int = 500) -> DataFrame:

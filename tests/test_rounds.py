@@ -1,11 +1,29 @@
-from riskspark.plans.modelling import _last_round
+from riskspark.operators.early_stopping import grow, last_round
 
 
 def test_stopping_round_waits_for_patience_after_the_best():
     aucs = [(1, 0.6), (2, 0.7), (3, 0.7), (4, 0.65), (5, 0.69), (6, 0.68)]
-    assert _last_round(aucs, 3) == (2, 5)
-    assert _last_round(aucs, 10) == (2, 6)
+    assert last_round(aucs, 3) == (2, 5)
+    assert last_round(aucs, 10) == (2, 6)
 
 
 def test_first_round_reaching_the_best_is_kept():
-    assert _last_round([(1, 0.5), (2, 0.8), (3, 0.8), (4, 0.8)], 2) == (2, 4)
+    assert last_round([(1, 0.5), (2, 0.8), (3, 0.8), (4, 0.8)], 2) == (2, 4)
+
+
+def test_rounds_without_an_auc_are_all_done():
+    assert last_round([(1, None), (2, None), (3, None)], 1) == (3, 3)
+
+
+def test_longer_fits_end_where_single_rounds_would():
+    fits = []
+
+    def fit(rounds):
+        fits.append(rounds)
+        return rounds
+
+    for best in (1, 7, 40, 95, 100):
+        aucs_of = lambda rounds: [(r, -abs(r - best) / 100) for r in range(1, rounds + 1)]
+        fitted, aucs, found, last = grow(fit, aucs_of, 100, 10)
+        assert (found, last, len(aucs)) == (best, min(best + 10, 100), min(best + 10, 100)) and fitted >= last
+    assert max(fits) == 100
