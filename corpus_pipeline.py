@@ -37,8 +37,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def sample_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sample of the documents in which sources, languages and topics meet their target shares."""
-    return mix_sources(docs).where("selected").select(docs.columns)
+    """A sample of the documents in which sources, languages and topics meet their target shares.
+
+    Documents of scarce ones are in it more than once.
+    """
+    return mix_sources(docs).withColumn("_copy", F.explode(F.expr("array_repeat(0, copies)"))).select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

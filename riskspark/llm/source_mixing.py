@@ -2,7 +2,7 @@
 
 Iterative proportional fitting weighs the cells of (source, language, topic) until
 the weighted tokens match the targets of each of the three. Documents are then
-sampled with probabilities in proportion to their cell's weight.
+sampled in proportion to their cell's weight, those of scarce cells more than once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from riskspark.session import checkpoint_dir
 DIMENSIONS = ("source", "lang", "topic")
 # Targets are the shares that the corpus has, raised to this power: 1 leaves them, 0 makes them equal.
 FLATTENING = 0.7
-# Expected share of all tokens that the sample keeps.
+# Expected tokens of the sample, as a share of all tokens.
 KEPT_TOKENS = 0.7
 SWEEPS = 15
 TOLERANCE = 0.001
@@ -56,29 +56,25 @@ def rake(cells: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, flattening:
 
 
 def calibrated(cells: DataFrame, kept: float = KEPT_TOKENS) -> DataFrame:
-    """Adds the `probability` of each cell's documents, so that a share `kept` of all tokens is expected.
+    """Adds how many `times` each cell's documents are expected in the sample, so that it holds a share `kept` of all tokens.
 
-    Probabilities are in proportion to the weights up to 1, where cells are taken whole.
+    Times are in proportion to the weights, so the sample meets the targets as the weights do. Above 1,
+    documents of a scarce cell are taken more than once.
     """
-    low, weighted, total = cells.agg(F.min("weight"), F.sum(F.col("weight") * F.col("tokens")), F.sum("tokens")).first()
-    if not total:
-        return cells.withColumn("probability", F.lit(1.0))
-    # At the lowest scale the share would be met if no probability had to be cut to 1, at the highest all are 1.
-    least, steps = kept * total / weighted, 200
-    scales = [least * max(1 / low / least, 1) ** (k / steps) for k in range(steps + 1)]
-    expected = cells.agg(*(F.sum(F.least(F.lit(1.0), F.col("weight") * s) * F.col("tokens")) for s in scales)).first()
-    scale = min(zip(scales, expected), key=lambda x: abs(x[1] - kept * total))[0]
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * scale))
+    weighted, total = cells.agg(F.sum(F.col("weight") * F.col("tokens")), F.sum("tokens")).first()
+    return cells.withColumn("times", F.col("weight") * (kept * total / weighted) if total else F.lit(1.0))
 
 
 def mix_sources(docs: DataFrame, flattening: float = FLATTENING, kept: float = KEPT_TOKENS, seed: int = 17) -> DataFrame:
-    """The documents with tokens (words), topic, weight, probability and whether the sample takes them.
+    """The documents with tokens (words), topic, weight, probability, `selected` and `copies`.
 
-    A missing source or language counts as a value of its own. Texts without words weigh
+    The sample holds each document `copies` times: not at all, once, or more often where its source,
+    language or topic has fewer tokens than its target asks for. `probability` is the chance to be
+    selected, that is, to have a copy at all. A missing source or language counts as a value of its own. Texts without words weigh
     one token. The choice hangs on the id and the seed alone, so rows that repeat an id go the same way.
     """
     names = {d: f"_{d}" for d in DIMENSIONS}
-    docs = docs.drop("n_tokens", "topic", "weight", "probability", "selected")
+    docs = docs.drop("n_tokens", "topic", "weight", "probability", "copies", "selected")
     # Cells are few: sums by cell are formed in every task before anything is shuffled.
     marked = (docs.withColumn("topic", text_topic())
               .withColumn("n_tokens", F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)), F.lit(1)).cast("long"))
@@ -86,7 +82,9 @@ def mix_sources(docs: DataFrame, flattening: float = FLATTENING, kept: float = K
     cells = marked.groupBy(*names.values()).agg(F.sum("n_tokens").alias("tokens"))
     cells = calibrated(rake(cells, tuple(names.values()), flattening), kept).drop("tokens")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    return marked.join(cells, list(names.values())).drop(*names.values()).withColumn("selected", chance < F.col("probability"))
+    return (marked.join(cells, list(names.values())).withColumn("probability", F.least(F.lit(1.0), "times"))
+            .withColumn("copies", F.ceil(F.col("times") - chance).cast("int")).withColumn("selected", F.col("copies") > 0)
+            .drop(*names.values(), "times"))
 
 
 def corpus_mix(spark, folder: str) -> DataFrame:

@@ -23,7 +23,19 @@ def test_raked_weights_meet_all_targets(spark):
         want = found.tokens.groupby(found[name]).sum() ** 0.5
         assert np.allclose(have, want / want.sum(), rtol=0.01)
     sampled = calibrated(cells, 0.6).toPandas()
-    assert abs((sampled.probability * sampled.tokens).sum() / sampled.tokens.sum() - 0.6) < 0.02
+    assert abs((sampled.times * sampled.tokens).sum() / sampled.tokens.sum() - 0.6) < 0.02
+
+
+def test_sample_meets_targets_of_scarce_values(spark):
+    # Made-up texts: one source and one topic have far fewer than their targets ask for.
+    rows = [(i, "a | b " * 2 + "c d" if i % 20 == 0 else "a b c d e f g h i j", "rare" if i % 25 == 1 else "usual", "en") for i in range(20000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = mix_sources(docs, flattening=0.5, kept=0.7).toPandas()
+    sample = found.n_tokens * found.copies
+    assert abs(sample.sum() / found.n_tokens.sum() - 0.7) < 0.02
+    for name in ("source", "topic"):
+        want = found.n_tokens.groupby(found[name]).sum() ** 0.5
+        assert np.allclose(sample.groupby(found[name]).sum() / sample.sum(), want / want.sum(), rtol=0.05)
 
 
 def test_mixing_keeps_every_row_and_its_columns(spark):
