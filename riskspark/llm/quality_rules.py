@@ -2,7 +2,7 @@
 
 A text whose mix of characters, or of its language's most common words, lies far
 from that of the whole corpus in that language is hardly prose in it: shouting,
-symbol noise, tables, lists and word salad. Distances are Jensen-Shannon distances
+symbol noise, tables, lists and word salad. Every language has a reference of its own. Distances are Jensen-Shannon distances
 between histograms (0: alike, 1: nothing in common).
 """
 
@@ -24,8 +24,10 @@ MIN_WORDS = 50
 COMMON_WORDS = 30
 MAX_CHARACTER_DISTANCE = 0.25
 MAX_WORD_DISTANCE = 0.37
-# A language gets its own reference if it has at least this share of the documents, so there are at most 1,000.
-LANGUAGE_SHARE = 0.001
+# A language's texts are compared with its usual text only if they have this many words together: with fewer, chance
+# alone moves the shares of common words by some hundredths, and a single odd text could set them.
+REFERENCE_WORDS = 10_000
+_COUNTED_AT_ONCE = 4_000_000
 
 CHARACTER_CLASSES = ("small letter", "capital letter", "digit", "sentence mark", "other mark", "space", "beyond ASCII")
 _CLASS = np.full(256, 4, np.int64)
@@ -68,35 +70,38 @@ def text_counts(words: Words) -> dict[str, np.ndarray]:
             "n_dup_lines": np.bincount(line_text[again], minlength=texts), "n_repeat_words": sums_per_text(covered, words.first)}
 
 
-def _language(column: str = "lang") -> Column:
-    return F.coalesce(F.col(column), F.lit(""))
-
-
-def common_words(docs: DataFrame, number: int = COMMON_WORDS) -> dict[str, np.ndarray]:
-    """Hashes of the most common words of each language that has its own reference; "" stands for all texts.
+def common_words(docs: DataFrame, number: int = COMMON_WORDS) -> DataFrame:
+    """Per language the hashes of its most common words, in ascending order: lang, common.
 
     Tasks report the words that make up a 500th of their words in a language or more.
     """
-    spark = docs.sparkSession
-    total = docs.count()
-    languages = [r[0] for r in docs.groupBy(_language().alias("lang")).count().where(F.col("count") >= total * LANGUAGE_SHARE).collect()]
-
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[np.ndarray]] = {}
+        size = 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, hashes in waiting.items():
+                found, times = np.unique(np.concatenate(hashes), return_counts=True)
+                often = times * 500 >= times.sum()
+                found, times = found[often], times[often]
+                yield pa.record_batch({"lang": pa.array([lang], pa.string()).take(pa.array(np.zeros(len(found), np.int64))), "word": found, "times": times})
+
         for batch in slices(batches):
             words = Words(batch["text"], lower=True)
-            hashes, lang = words.hashes(), np.repeat(np.array(batch["lang"].to_pylist(), object), words.counts)
-            for key in {*batch["lang"].to_pylist()}:
-                found, times = np.unique(hashes[lang == key], return_counts=True)
-                usual = times * 500 >= times.sum()
-                yield pa.record_batch({"lang": pa.array([key] * int(usual.sum()), pa.string()), "word": found[usual].view(np.int64), "times": times[usual]})
-
-    texts = docs.select(F.when(_language().isin(languages), _language()).otherwise("").alias("lang"), "text")
-    counts = texts.mapInArrow(report, "lang string, word long, times long").groupBy("lang", "word").agg(F.sum("times").alias("times"))
+            hashes = words.hashes().view(np.int64)
+            for i, lang in enumerate(batch["lang"].to_pylist()):
+                waiting.setdefault(lang, []).append(hashes[words.first[i]:words.first[i + 1]])
+            size += len(hashes)
+            if size > _COUNTED_AT_ONCE:
+                yield from counted()
+                waiting, size = {}, 0
+        yield from counted()
+
+    counts = (docs.where("lang IS NOT NULL").select("lang", "text").mapInArrow(report, "lang string, word long, times long")
+              .groupBy("lang", "word").agg(F.sum("times").alias("times")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "word"))
-    found: dict[str, list[int]] = {key: [] for key in ["", *languages]}
-    for row in counts.withColumn("rank", rank).where(F.col("rank") <= number).orderBy("lang", "rank").collect():
-        found[row["lang"]].append(row["word"])
-    return {key: np.array(value, np.int64).view(np.uint64) for key, value in found.items()}
+    return (counts.withColumn("rank", rank).where(F.col("rank") <= number)
+            .groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common")))
 
 
 def divergence(a: Column, b: Column) -> Column:
@@ -116,14 +121,17 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 
     `base_failed` marks texts of fewer than 50 words and those that repeat more than
     half of their words; null and empty texts are among them. Others are kept
-    unless a distance is too large. Texts without a language, or in one too rare for
-    its own reference, are compared with all such texts. Repeated rows are judged
-    each by itself.
+    unless a distance is too large. Texts without a language, or in one with fewer than
+    REFERENCE_WORDS words in all, have nothing to be compared with: their distances are
+    null, and `base_failed` alone decides. Repeated rows are judged each by itself.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select("doc_id", "lang", "text")
-    common = common_words(docs)
+    path = work_path(spark, "quality_rules")
+    docs = docs.select("doc_id", F.nullif("lang", F.lit("")).alias("lang"), "text")
+    # Written tables have a known size, so Spark joins the texts to small ones without shuffling them.
+    common_words(docs).write.parquet(f"{path}/common")
+    texts = docs.join(spark.read.parquet(f"{path}/common"), "lang", "left")
     classes, number = len(CHARACTER_CLASSES), COMMON_WORDS
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,39 +142,39 @@ def judge_texts(docs: DataFrame) -> DataFrame:
             counted = (raw.data & 0xC0) != 0x80
             characters = np.bincount((text_of_byte * classes + _CLASS[raw.data])[counted], minlength=texts * classes).reshape(texts, -1)
             words = Words(batch["text"], lower=True)
-            hashes, usual = words.hashes(), np.zeros((texts, number + 1), np.int64)
-            for i, lang in enumerate(batch["lang"].to_pylist()):
+            hashes, usual = words.hashes().view(np.int64), np.zeros((texts, number + 1), np.int64)
+            for i, common in enumerate(batch["common"]):
                 own = hashes[words.first[i]:words.first[i + 1]]
-                reference = common[lang]
-                order = np.argsort(reference)
-                if len(reference):
-                    at = np.minimum(np.searchsorted(reference, own, sorter=order), len(reference) - 1)
-                    at = np.where(reference[order[at]] == own, order[at], number)
+                if common.is_valid:
+                    reference = common.values.to_numpy()
+                    at = np.minimum(np.searchsorted(reference, own), len(reference) - 1)
+                    at = np.where(reference[at] == own, at, number)
                 else:
                     at = np.full(len(own), number)
                 usual[i] = np.bincount(at, minlength=number + 1)
             rows = text_counts(raw) | {"characters": pa.array(list(characters.astype(float))), "usual": pa.array(list(usual.astype(float)))}
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang": batch["lang"]} | rows)
 
-    texts = docs.select("doc_id", F.when(_language().isin(list(common)), _language()).otherwise("").alias("lang"), "text")
-    schema = texts.drop("text").schema
+    schema = docs.drop("text").schema
     for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"):
         schema = schema.add(name, "long")
-    path = work_path(spark, "quality_rules")
     for name in ("characters", "usual"):
         schema = schema.add(name, ArrayType(DoubleType()))
-    texts.mapInArrow(measure, schema).write.parquet(path)
-    measured = spark.read.parquet(path)
-    references = measured.groupBy("lang").agg(
+    texts.select("doc_id", "lang", "text", "common").mapInArrow(measure, schema).write.parquet(f"{path}/measured")
+    measured = spark.read.parquet(f"{path}/measured")
+    references = measured.where("lang IS NOT NULL").groupBy("lang").agg(
+        F.sum("n_words").alias("all_words"),
         F.array(*(F.sum(F.col("characters")[i]) for i in range(classes))).alias("all_characters"),
         F.array(*(F.sum(F.col("usual")[i]) for i in range(number + 1))).alias("all_usual"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measured.join(F.broadcast(references), "lang")  # one row per language with a reference, 1,000 at most
-            .withColumn("character_distance", divergence(F.col("characters"), F.col("all_characters")))
-            .withColumn("word_distance", divergence(F.col("usual"), F.col("all_usual")))
+    references.where(F.col("all_words") >= REFERENCE_WORDS).drop("all_words").write.parquet(f"{path}/references")
+    known = F.col("all_usual").isNotNull()
+    usual = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+    return (measured.join(spark.read.parquet(f"{path}/references"), "lang", "left")
+            .withColumn("character_distance", F.when(known, divergence(F.col("characters"), F.col("all_characters"))))
+            .withColumn("word_distance", F.when(known, divergence(F.col("usual"), F.col("all_usual"))))
             .withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("character_distance") <= MAX_CHARACTER_DISTANCE)
-                        & (F.col("word_distance") <= MAX_WORD_DISTANCE))
+            .withColumn("kept", ~F.col("base_failed") & (~known | usual))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                     "character_distance", "word_distance"))
 

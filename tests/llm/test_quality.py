@@ -95,6 +95,16 @@ def test_rules_keep_prose_and_reject_noise(spark):
     assert kept[120] == (False, False) and kept[121] == (True, False) and kept[122] == (True, False)
 
 
+def test_rare_languages_are_compared_with_their_own_texts_only(spark):
+    # Made-up texts: rare languages have 1 of 1,500 documents each, one of them in another script than all others.
+    greek = " ".join("αβγδεζηθ"[i % 8] * (i % 7 + 1) + "κλμνξοπρ"[i // 8 % 8] for i in range(60))
+    rows = [(i, "en", " ".join(random_words(i, 60))) for i in range(1500)]
+    rows += [(2000, "el", greek), (2001, None, greek), (2002, "la", rows[0][2]), (2003, "la", "too short")]
+    rows += [(3000 + i, f"rare{i}", rows[i][2]) for i in range(20)]
+    kept = {r["doc_id"]: (r["kept"], r["word_distance"] is None) for r in judge_texts(spark.createDataFrame(rows, "doc_id long, lang string, text string")).collect()}
+    assert kept[2000] == kept[2001] == kept[2002] == (True, True) and kept[2003] == (False, True) and not kept[0][1]
+
+
 def test_rules_on_odd_and_empty_tables(spark):
     docs = odd_documents(spark).withColumn("n_words", F.lit("a clashing name"))
     rows = judge_texts(docs).collect()
