@@ -73,7 +73,7 @@ def text_counts(words: Words) -> dict[str, np.ndarray]:
 def common_words(docs: DataFrame, number: int = COMMON_WORDS) -> DataFrame:
     """Per language the hashes of its most common words, in ascending order: lang, common.
 
-    Tasks report the words that make up a 500th of their words in a language or more.
+    Every word counts, wherever it stands; tasks add up their own words before they are shuffled.
     """
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[np.ndarray]] = {}
@@ -82,8 +82,6 @@ def common_words(docs: DataFrame, number: int = COMMON_WORDS) -> DataFrame:
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, hashes in waiting.items():
                 found, times = np.unique(np.concatenate(hashes), return_counts=True)
-                often = times * 500 >= times.sum()
-                found, times = found[often], times[often]
                 yield pa.record_batch({"lang": pa.array([lang], pa.string()).take(pa.array(np.zeros(len(found), np.int64))), "word": found, "times": times})
 
         for batch in slices(batches):

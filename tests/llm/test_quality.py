@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riskspark.llm.quality_classifier import fit_quality, held_out, score_quality, train_embeddings
-from riskspark.llm.quality_rules import SYMBOLS, divergence, judge_texts, text_counts
+from riskspark.llm.quality_rules import SYMBOLS, common_words, divergence, judge_texts, text_counts
 from riskspark.llm.words import Words
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, random_words
 
@@ -105,6 +105,15 @@ def test_rare_languages_are_compared_with_their_own_texts_only(spark):
     assert kept[2000] == kept[2001] == kept[2002] == (True, True) and kept[2003] == (False, True) and not kept[0][1]
 
 
+def test_common_words_count_everywhere(spark):
+    # Made-up texts of words that are all rare: the commonest one is one in a thousand.
+    rows = [("en", " ".join(["usual", *(f"w{i}x{k}" for k in range(999))])) for i in range(20)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    expected = Words(pa.array(["usual"])).hashes().view(np.int64).tolist()
+    for parts in (1, 7):
+        assert [r["common"] for r in common_words(docs.repartition(parts), 1).collect()] == [expected]
+
+
 def test_rules_on_odd_and_empty_tables(spark):
     docs = odd_documents(spark).withColumn("n_words", F.lit("a clashing name"))
     rows = judge_texts(docs).collect()
