@@ -48,8 +48,8 @@ def sample_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces of the documents and their places in sequences."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """Token pieces of the documents with their token ids and places in sequences."""
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
