@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.llm.components import connected_components
-from riskspark.llm.words import Words, slices, span_hashes
-from riskspark.session import ship_package, work_path
+from riskspark.llm.words import Words, prepare_for_texts, slices, span_hashes
+from riskspark.session import work_path
 
 NGRAM_WORDS = 5
 MIN_SIMILARITY = 80  # percent
@@ -32,7 +32,7 @@ MIN_SIMILARITY = 80  # percent
 FREQUENT_NGRAMS = 100_000
 PARITY_BITS = 1024
 SLICE_BYTES = 1 << 19  # of text at a time; the arrays of its n-grams take many times that
-_COUNTED_AT_ONCE = 4_000_000
+_COUNTED_AT_ONCE = 1_000_000
 
 
 class NgramOrder:
@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, similarity: int = MIN_SIMILARITY) -> DataFr
     repeat a doc_id give a row each; links of any of them count for the id.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_for_texts(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = _profiles(docs)
     order = spark.sparkContext.broadcast(_frequent(profiles))

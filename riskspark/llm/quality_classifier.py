@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.words import Words, mix, slices, sums_per_text
-from riskspark.session import ship_package
+from riskspark.llm.words import Words, mix, prepare_for_texts, slices, sums_per_text
 
 BUCKET_BITS = 17
 GRAM_BYTES = 4
@@ -127,7 +126,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Null and empty texts get the score of a text without features.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_for_texts(spark)
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,8 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from riskspark.session import ship_package
 
 SLICE_BYTES = 2 << 20
+ROWS_AT_ONCE = 1_000
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -108,6 +112,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Makes this package known to Python workers and, unless the session sets another number, sends them
+    ROWS_AT_ONCE rows at a time: with long texts, Spark's usual 10,000 fill much of an executor's memory."""
+    ship_package(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(rows, None) is None:
+        spark.conf.set(rows, str(ROWS_AT_ONCE))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that the texts of each hold at most `size` bytes, or are a single one."""
     for batch in batches:
