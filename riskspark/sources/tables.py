@@ -1,21 +1,26 @@
 """Reading the credit tables from any Spark path, Parquet or CSV.
 
-Parquet is read as delivered. CSV is read as text (an explicit schema would
+Parquet is read as delivered. CSV is read as text (a declared schema would
 bind by position, not by header), the usual NA tokens become NULL, and known
 columns are cast by name to their declared types; unknown columns stay text.
+Quoted fields may hold line breaks. A file that isn't whole fails the job and is named:
+a quote that never closes when the table is opened, a line with too many fields when it is read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskspark.functions.columns import DECIMAL_TEXT, as_number, truncate_long
 from riskspark.sources.schemas import DATASET_TABLES, declared_schema
 
-# Text that means "no value" in delivered CSV files.
-NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A")
+# Text that means "no value" in delivered CSV files, exactly as written.
+NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+             "NaN", "None", "n/a", "nan", "null")
+
+_RAW = "_raw_record"
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -77,13 +82,45 @@ def cast_declared(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(cols)
 
 
+def _records_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether quoted fields hold line breaks; raises, naming the files, where a quote never closes.
+
+    Quotes come in pairs, also escaped ones, so an odd number in a file leaves one open. Files whose
+    lines each hold whole pairs can be split and read in parallel.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    breaks = (quotes % 2 == 1) | F.col("value").rlike("\\r[^\\r]")
+    files = (spark.read.text(path, lineSep="\n").groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg((F.sum(quotes) % 2 == 1).alias("open"), F.bool_or(breaks).alias("breaks")))
+    state = files.agg(F.bool_or("breaks").alias("breaks"), F.count_if("open").alias("broken"),
+                      F.min(F.when(F.col("open"), F.col("file"))).alias("first")).first()
+    if state["broken"]:
+        others = f" and in {state['broken'] - 1} more files" if state["broken"] > 1 else ""
+        raise ValueError(f"a quote never closes in {state['first']}{others}")
+    return bool(state["breaks"])
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False, mode="PERMISSIVE")
-    if not raw.columns:
-        return spark.createDataFrame([], schema) if schema is not None else raw
-    nulled = raw.select(
-        [F.when(~F.trim(F.col(c)).isin(*NA_TOKENS[1:]) & (F.col(c) != ""), F.col(c)).alias(c) for c in raw.columns]
-    )
+    """The rows of a CSV file or folder with a header; lines with too few fields end in missing values.
+
+    Line breaks inside quotes stay as they are, but in files with Windows line ends they become plain ones.
+    """
+    options = {"header": True, "escape": '"', "mode": "PERMISSIVE", "multiLine": _records_span_lines(spark, path)}
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line and not first_line["value"].endswith("\r"):
+        options["lineSep"] = "\n"
+    names = spark.read.csv(path, inferSchema=False, **options).columns
+    if not names:
+        return spark.createDataFrame([], schema) if schema is not None else spark.createDataFrame([], StructType([]))
+    text = StructType([StructField(c, StringType()) for c in [*names, _RAW]])
+    raw = spark.read.schema(text).csv(path, columnNameOfCorruptRecord=_RAW, **options)
+    # Spark keeps the text of records that have another number of fields than the header.
+    commas = F.length(F.regexp_replace(F.regexp_replace(_RAW, '"[^"]*"', ""), "[^,]", ""))
+    failure = F.raise_error(F.concat(F.lit("more fields than the header in "), F.col("_metadata.file_path"), F.lit(": "), F.substring(_RAW, 1, 200)))
+    # The condition names every column, since Spark doesn't count the fields of records that it reads in part.
+    every = F.length(F.concat_ws("", *(F.col(f"`{c}`") for c in names))) >= 0
+    whole = F.when(commas >= len(names), failure.cast("boolean")).otherwise(every)
+    nulled = raw.where(whole).select([F.when(~F.col(f"`{c}`").isin(*NA_TOKENS), F.col(f"`{c}`")).alias(c) for c in names])
     return cast_declared(nulled, schema) if schema is not None else nulled
 
 
