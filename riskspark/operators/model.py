@@ -135,7 +135,7 @@ class CreditModel:
         from riskspark.sources.tables import path_exists
 
         spark = spark or SparkSession.getActiveSession()
-        gbt = GBTClassificationModel.load(f"{path}/model")
+        gbt = GBTClassificationModel.read().session(spark).load(f"{path}/model")
         meta: dict = {}
         if path_exists(spark, f"{path}/meta"):
             meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])

@@ -29,7 +29,7 @@ def validate_table(df: DataFrame, table: str, key: str = "SK_ID_CURR", label: st
     if key in dtypes:
         aggs.append(F.count_if(F.col(key).isNull()).alias("null_key"))
     if label and label in dtypes:
-        aggs.append(F.count_if(F.col(label).isNotNull() & ~F.col(label).isin(0, 1)).alias("invalid_label"))
+        aggs.append(F.count_if(F.col(label).isNotNull() & ~F.coalesce(F.col(label).try_cast("double").isin(0, 1), F.lit(False))).alias("invalid_label"))
     for name in df.columns:
         aggs.append(F.count_if(~is_missing(F.col(name), fields[name])).alias(f"present::{name}"))
         if dtypes[name] in _NUMERIC and name.startswith("AMT_"):

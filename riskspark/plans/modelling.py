@@ -502,10 +502,16 @@ def model_class_report(spark: SparkSession, folder: str, config: ModelConfig | N
             .select("label", "predicted_0", "predicted_1", "precision", "recall", "f1_score", "support"))
 
 
-def dashboard_model_run(spark: SparkSession, folder: str, explained: int = 500) -> DataFrame:
+def dashboard_model_run(spark: SparkSession, folder: str, explained: int = 500, output: str | None = None,
+                        config: ModelConfig | None = None) -> DataFrame:
     """The interactive flow in one job: features, held-out evaluation, versioned save and the mean
-    absolute contributions over a seeded sample of `explained` applicants, ranked."""
-    model, path = fitted_model(spark, folder, "train")
+    absolute contributions over a seeded sample of `explained` applicants, ranked.
+
+    Model, metrics and held-out scores are saved under `output`/<YYYYMMDD_HHMMSS>.
+    """
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
+    holdout_train_evaluate(spark, folder, f"{output or work_path(spark, 'dashboard')}/{stamp}", config)
+    model, path = fitted_model(spark, folder, "train", config)
     sample = sampling.sample_applicants(feature_table_written(spark, folder), explained)
     contrib = explain_rows(spark, model, path, sample)
     ranked = _mean_abs(contrib).withColumn(

@@ -35,12 +35,12 @@ def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
     for t in DELIVERED:
         key = "SK_ID_BUREAU" if t == "bureau_balance" else "SK_ID_CURR"
         label = "TARGET" if t == "application_train" else None
-        frames.append(quality.validate_table(load_table(spark, folder, t), t, key, label))
+        frames.append(quality.validate_table(load_table(spark, folder, t, as_delivered=True), t, key, label))
     return _union(frames)
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return _union([quality.profile_table(load_table(spark, folder, t), t) for t in DELIVERED_WITH_SCENARIOS])
+    return _union([quality.profile_table(load_table(spark, folder, t, as_delivered=True), t) for t in DELIVERED_WITH_SCENARIOS])
 
 
 def repeated_rows(spark: SparkSession, folder: str) -> DataFrame:

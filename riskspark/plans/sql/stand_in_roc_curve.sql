@@ -23,5 +23,5 @@ WITH s AS (
   WHERE k.i = 1 OR k.i = totals.last OR k.fpn - 2 * k.fp + k.fpp <> 0 OR k.tpn - 2 * k.tp + k.tpp <> 0
 )
 SELECT CAST(row_number() OVER (ORDER BY pts.i) - 1 AS BIGINT) AS point_order, pts.score AS threshold,
-       CASE WHEN N > 0 THEN fp / N ELSE 0.0 END AS fpr, CASE WHEN P > 0 THEN tp / P ELSE 0.0 END AS tpr
+       CASE WHEN N > 0 THEN fp / N END AS fpr, CASE WHEN P > 0 THEN tp / P END AS tpr
 FROM pts, totals

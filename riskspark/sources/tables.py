@@ -124,8 +124,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType | None) ->
     return cast_declared(nulled, schema) if schema is not None else nulled
 
 
-def load_table(spark: SparkSession, folder: str, table: str, required: bool = True) -> DataFrame | None:
-    """Read one table from `folder` with its declared types.
+def load_table(spark: SparkSession, folder: str, table: str, required: bool = True, as_delivered: bool = False) -> DataFrame | None:
+    """Read one table from `folder` with its declared types, or those of its Parquet files when `as_delivered`.
 
     A zero-byte file gives an empty table with the declared columns. A missing
     table raises FileNotFoundError when `required`, else returns None.
@@ -146,7 +146,7 @@ def load_table(spark: SparkSession, folder: str, table: str, required: bool = Tr
     if path.endswith(".csv"):
         return read_csv_table(spark, path, schema)
     df = spark.read.parquet(path)
-    return cast_declared(df, schema) if schema is not None else df
+    return cast_declared(df, schema) if schema is not None and not as_delivered else df
 
 
 def load_dataset(

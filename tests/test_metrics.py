@@ -121,3 +121,8 @@ def test_approval_table_matches_brute_force(spark):
         assert r["expected_defaults"] == pytest.approx(sum(p for p, _ in inside))
         assert r["expected_loss"] == pytest.approx(sum(p * a for p, a in inside))
         assert r["approved_credit"] == pytest.approx(sum(a for _, a in inside))
+
+
+def test_roc_rate_of_an_absent_class_is_null(spark):
+    points = metrics.roc_curve(spark.createDataFrame([(1, 0.2), (1, 0.7)], "label int, score double")).orderBy("point_order").collect()
+    assert [r["fpr"] for r in points] == [None] * len(points) and points[-1]["tpr"] == 1

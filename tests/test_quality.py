@@ -64,3 +64,15 @@ def test_population_stability_matches_a_hand_computation(spark):
     floored = [(max(a, 1e-6), max(e, 1e-6)) for a, e in zip(pa, pe)]
     psi = sum((a - e) * math.log(a / e) for a, e in floored)
     assert r["bins"] == 2 and abs(r["psi"] - psi) < 1e-12 and r["drift"] == "major"
+
+
+def test_delivered_types_are_checked_before_any_cast(spark, tmp_path):
+    from riskspark.plans import quality as jobs
+
+    spark.createDataFrame([("1", "0", 5.0), ("x", "2", None)], "SK_ID_CURR string, TARGET string, AMT_CREDIT double").write.parquet(
+        str(tmp_path / "application_train.parquet"))
+    table = jobs.load_table(spark, str(tmp_path), "application_train", as_delivered=True)
+    found = {(r["check"], r["column_name"], r["violations"]) for r in jobs.quality.validate_table(table, "application_train", label="TARGET").collect()}
+    assert found == {("non_integer_key", "SK_ID_CURR", 1), ("non_integer_label", "TARGET", 1), ("invalid_label", "TARGET", 1)}
+    types = {r["column_name"]: r["data_type"] for r in jobs.quality.profile_table(table, "application_train").collect()}
+    assert types == {"SK_ID_CURR": "string", "TARGET": "string", "AMT_CREDIT": "double"}

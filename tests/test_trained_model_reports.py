@@ -31,3 +31,25 @@ def test_rounds_curve_marks_one_best_round(spark, sf01):
     assert sorted(r["round"] for r in rows) == [1, 2, 3, 4]
     best, = (r for r in rows if r["is_best"])
     assert best["test_auc"] == max(r["test_auc"] for r in rows)
+
+
+def test_dashboard_run_saves_a_version_with_its_metrics(spark, sf01, tmp_path):
+    from riskspark.operators.model import CreditModel
+
+    ranked = modelling.dashboard_model_run(spark, sf01, 50, str(tmp_path), FEW_ROUNDS).toPandas()
+    version, = tmp_path.iterdir()
+    saved = CreditModel.load(f"{version}/model", spark.newSession())
+    assert sorted(ranked["rank"]) == list(range(1, len(saved.feature_names) + 1)) and 0 <= saved.metrics["roc_auc"] <= 1
+
+
+def test_saved_model_scores_as_before(spark, sf01, monkeypatch):
+    fitted = modelling.fitted_model
+    monkeypatch.setattr(modelling, "fitted_model", lambda spark, folder, part="all", config=None: fitted(spark, folder, part, FEW_ROUNDS))
+    found = modelling.model_save_reload(spark, sf01).toPandas()
+    assert len(found) == modelling.feature_table_written(spark, sf01).count() and (found.probability_before == found.probability_after).all()
+    scores = modelling.score_scenarios(spark, sf01).toPandas()
+    assert scores.scenario_id.is_unique and scores.probability.between(0, 1).all() and scores.risk.notna().all()
+    batch = modelling.batch_score_applications(spark, sf01).toPandas()
+    assert (batch.predicted == (batch.probability > 0.5)).all() or (batch.predicted == (batch.probability >= 0.5)).all()
+    top = modelling.contribution_importance(spark, sf01).toPandas()
+    assert sorted(top["rank"]) == list(range(1, 21)) and top.sort_values("rank").mean_abs_contribution.is_monotonic_decreasing
