@@ -31,7 +31,7 @@ MIN_SIMILARITY = 80  # percent
 # The order knows this many of the most frequent n-grams; it may be any order, so the number changes no result.
 FREQUENT_NGRAMS = 100_000
 PARITY_BITS = 1024
-SLICE_BYTES = 1 << 19  # of text at a time; the arrays of its n-grams take many times that
+SLICE_BYTES = 1 << 18  # of text at a time; the arrays of its n-grams take many times that
 _COUNTED_AT_ONCE = 1_000_000
 
 

@@ -22,6 +22,7 @@ BUCKET_BITS = 17
 GRAM_BYTES = 4
 SAMPLE_ROWS = 5_000
 KEEP_SCORE = 0.7
+SLICE_BYTES = 1 << 19  # of text at a time; its features take many times that
 
 
 def feature_buckets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -130,7 +131,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             columns = {c: batch[c] for c in batch.schema.names if c != "score"}
             yield pa.record_batch(columns | {"score": shared.value.scores(batch["text"])})
 

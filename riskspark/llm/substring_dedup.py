@@ -23,6 +23,8 @@ from riskspark.llm.words import Words, slices, span_hashes
 from riskspark.session import ship_package, work_path
 
 WINDOW = 50
+SLICE_BYTES = 1 << 19  # of text at a time
+MOST_WORDS = 1_000_000  # with a letter each in one automaton
 PHRASE = 16
 
 
@@ -83,6 +85,24 @@ class PassageFinder:
         return covered
 
 
+def passage_groups(passages: list[str], window: int = WINDOW, most: int = MOST_WORDS) -> list[list[str]]:
+    """The passages in groups of at most `most` words, since an automaton has a letter for each different word.
+
+    Longer passages are cut into parts that overlap, so that every window lies in one of them.
+    """
+    groups, room = [[]], most
+    for passage in passages:
+        words = passage.split(" ")
+        for start in range(0, max(len(words) - window + 1, 1), most - window + 1):
+            part = words[start:start + most]
+            if len(part) > room:
+                groups.append([])
+                room = most
+            groups[-1].append(" ".join(part))
+            room -= len(part)
+    return groups
+
+
 def _runs(flags: np.ndarray) -> list[dict]:
     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
     return [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])]
@@ -103,7 +123,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             words = Words(batch["text"])
             _, keys, first, hashes = phrase_keys(words, window)
             prints = b"".join(xxhash.xxh3_128_digest(hashes[a:b].tobytes()) for a, b in zip(words.first[:-1], words.first[1:]))
@@ -126,7 +146,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = spark.read.parquet(f"{work}/texts")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             words = Words(batch["text"])
             starts, keys, first, hashes = phrase_keys(words, window)
             chosen = np.zeros(len(keys), bool)
@@ -144,7 +164,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     confirmed = spark.read.parquet(f"{work}/confirmed")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             passages = []
             for text, starts in zip(batch["text"].to_pylist(), batch["at"]):
                 words = _split(text)
@@ -158,14 +178,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 .mapInArrow(cut, "first long, passages array<string>"))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, finder = None, None
-        for batch in slices(batches):
+        source, finders = None, []
+        for batch in slices(batches, size=SLICE_BYTES):
             spans = []
             for i, text in enumerate(batch["text"].to_pylist()):
-                if finder is None or batch["passages"][i] != source:
+                if source is None or batch["passages"][i] != source:
                     source = batch["passages"][i]
-                    finder = PassageFinder(source.as_py(), window)
-                spans.append(_runs(finder.covered(_split(text))))
+                    finders = [PassageFinder(group, window) for group in passage_groups(source.as_py(), window)]
+                words = _split(text)
+                spans.append(_runs(np.any([finder.covered(words) for finder in finders], axis=0)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))})
 
     found = (confirmed.where("doc_id > first").select("doc_id", "first").join(texts.select("doc_id", "text"), "doc_id")
@@ -188,7 +209,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     docs = docs.drop("n_words", "n_removed")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             words = Words(batch["text"])
             removed = np.zeros(len(batch), np.int64)
             texts = batch["text"]

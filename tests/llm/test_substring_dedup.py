@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskspark.llm.substring_dedup import PassageFinder, remove_repeats
+from riskspark.llm.substring_dedup import PassageFinder, passage_groups, remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, random_words
 
 
@@ -73,3 +73,15 @@ def test_checksum_is_of_words_joined_by_one_space(spark, tmp_path):
     documents(spark, [" a \n\n b\tc ", None]).write.parquet(str(tmp_path / "documents.parquet"))
     found = {r["doc_id"]: r["kept_sha256"] for r in corpus_without_repeats(spark, str(tmp_path)).collect()}
     assert found == {0: hashlib.sha256(b"a b c").hexdigest(), 1: hashlib.sha256(b"").hexdigest()}
+
+
+def test_passages_of_huge_vocabularies_are_searched_in_groups():
+    passages = [" ".join(f"w{k}_{i}" for i in range(n)) for k, n in enumerate([60, 300, 50, 120])]
+    groups = passage_groups(passages, 50, 130)
+    assert max(sum(len(p.split(" ")) for p in group) for group in groups) <= 130
+    windows = {" ".join(p.split(" ")[i:i + 50]) for p in passages for i in range(len(p.split(" ")) - 49)}
+    assert windows == {" ".join(p.split(" ")[i:i + 50]) for group in groups for p in group for i in range(len(p.split(" ")) - 49)}
+    many = [" ".join(f"w{i}" for i in range(1_200_000))]
+    text = ["x", *(f"w{i}" for i in range(999_970, 1_000_040)), "y"]
+    covered = sum(PassageFinder(group).covered(text) for group in passage_groups(many))
+    assert (covered > 0).tolist() == [False, *[True] * 70, False] and passage_groups([]) == [[]]
