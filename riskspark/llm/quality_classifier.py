@@ -23,6 +23,7 @@ GRAM_BYTES = 4
 SAMPLE_ROWS = 5_000
 KEEP_SCORE = 0.7
 SLICE_BYTES = 1 << 19  # of text at a time; its features take many times that
+TRAINING_SLICE_BYTES = 1 << 18
 
 
 def feature_buckets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -75,7 +76,7 @@ def train_embeddings(texts: pa.Array, labels: np.ndarray, dimensions: int = 8, e
         return QualityModel(np.zeros(1 << BUCKET_BITS), float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))))
     bags = []
     rows = pa.record_batch({"text": texts, "label": labels})
-    for part in slices(iter([rows])):  # features take many times the texts' memory, so a slice at a time
+    for part in slices(iter([rows]), size=TRAINING_SLICE_BYTES):  # features take many times the texts' memory, so a slice at a time
         features = feature_buckets(part["text"])
         for i, label in enumerate(part["label"].to_pylist()):
             buckets, counts = np.unique(np.concatenate([b[at[i]:at[i + 1]] for b, at in features]), return_counts=True)
