@@ -132,9 +132,9 @@ def sample_rows(spark: SparkSession, folder: str, n: int | None = 1000, seed: in
 
 # ---- training and scoring ------------------------------------------------
 
-def train_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_model(spark: SparkSession, folder: str, config: ModelConfig | None = None) -> DataFrame:
     """Training rows with the fitted model's probability of default."""
-    model, _ = fitted_model(spark, folder)
+    model, _ = fitted_model(spark, folder, config=config)
     scored = model.score(feature_table_written(spark, folder))
     return scored.select(KEY, F.col(LABEL).cast("byte").alias(LABEL), "probability")
 
@@ -291,9 +291,9 @@ def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table_written(spark, folder, spine="application_test")
 
 
-def batch_score_applications(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def batch_score_applications(spark: SparkSession, folder: str, output: str | None = None, config: ModelConfig | None = None) -> DataFrame:
     """Score application_test with the trained model: probability, predicted class and band; written as CSV."""
-    model, _ = fitted_model(spark, folder)
+    model, _ = fitted_model(spark, folder, config=config)
     scored = model.score(scoring_features(spark, folder)).select(
         KEY, "probability", predicted_class(F.col("probability")).alias("predicted"),
         risk_band(F.col("probability")).alias("risk"))
@@ -352,9 +352,9 @@ def model_save_reload(spark: SparkSession, folder: str, output: str | None = Non
 
 # ---- explanation ---------------------------------------------------------
 
-def feature_contributions(spark: SparkSession, folder: str) -> DataFrame:
+def feature_contributions(spark: SparkSession, folder: str, config: ModelConfig | None = None) -> DataFrame:
     """Per applicant and model feature: contribution to the log-odds and the base value."""
-    model, path = fitted_model(spark, folder)
+    model, path = fitted_model(spark, folder, config=config)
     rows = feature_table_written(spark, folder).dropDuplicates([KEY])
     return explain_rows(spark, model, path, rows)
 
