@@ -9,7 +9,6 @@ its batch; a value unseen in training encodes as -1.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +80,3 @@ def aligned_numeric(df: DataFrame, feature_names: list[str], codes: dict[str, di
         (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in df.columns else F.lit(0.0)).alias(c)
         for c in feature_names
     ]
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

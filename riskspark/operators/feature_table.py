@@ -97,8 +97,3 @@ def build_features(cleaned: dict[str, DataFrame], spine: str = "application_trai
         else:
             rollups[table] = rollup(df)
     return join_features(applications, rollups)
-
-
-def feature_columns(df: DataFrame) -> list[str]:
-    """Model features: every column but key and label, in table order."""
-    return [c for c in df.columns if c not in (KEY, LABEL)]

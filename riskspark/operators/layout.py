@@ -41,10 +41,3 @@ def pack_maps(df: DataFrame, id_columns: tuple[str, ...] = ("SK_ID_CURR", "TARGE
             m = F.create_map().cast(f"map<string,{value_type}>")
         maps.append(m.alias(group))
     return df.select(*ids, *maps)
-
-
-def unpack_maps(df: DataFrame, keys: dict[str, list[str]], id_columns: tuple[str, ...] = ("SK_ID_CURR", "TARGET")) -> DataFrame:
-    """Inverse of `pack_maps` for known keys per map."""
-    ids = [c for c in id_columns if c in df.columns]
-    cols = [F.col(group)[k].alias(k) for group, names in keys.items() for k in names]
-    return df.select(*ids, *cols)
