@@ -9,7 +9,6 @@ its batch; a value unseen in training encodes as -1.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
