@@ -1,13 +1,14 @@
-"""Boosting that ends once more rounds stop helping applicants kept out of the fit.
-
-A fit of n rounds starts with the trees of every shorter fit of the same rows, so
-rounds are added by fitting ever longer ensembles and reading each round's AUC
-from the longest one. The outcome is that of adding one round at a time.
-"""
+"""Boosting that ends once more rounds stop helping applicants kept out of the fit."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskspark.operators import metrics
+from riskspark.operators.boosting import BoostedTrees, round_probabilities
 
 PATIENCE = 100
 
@@ -27,17 +28,29 @@ def last_round(aucs: list[tuple[int, float | None]], patience: int = PATIENCE) -
     return best_round or last, last
 
 
-def grow(fit: Callable, aucs_of: Callable, limit: int, patience: int = PATIENCE) -> tuple[object, list, int, int]:
-    """Fit until `patience` rounds bring no gain or `limit` rounds are done.
+@dataclass
+class Watch:
+    """AUC after every round of the watched models; `rows` holds (model, label, x) of the rows that watch.
 
-    `fit(n)` fits n rounds and `aucs_of(fitted)` gives (round, AUC) of each. Returns the longest
-    fit, the AUCs up to the last round, the best round and the last.
+    Called with the models grown so far, it says whether all of them have gone `patience` rounds without a gain.
     """
-    rounds = min(limit, patience + patience // 2)
-    while True:
-        fitted = fit(rounds)
-        aucs = aucs_of(fitted)
-        best, last = last_round(aucs, patience)
-        if rounds >= limit or last - best >= patience:
-            return fitted, aucs[:last], best, last
-        rounds = min(limit, 2 * rounds)
+
+    rows: DataFrame
+    n_features: int
+    watched: list[int]
+    patience: int = PATIENCE
+    aucs: dict[int, list[tuple[int, float | None]]] = field(default_factory=dict)
+
+    def __call__(self, models: list[BoostedTrees]) -> bool:
+        seen = max((len(a) for a in self.aucs.values()), default=0)
+        rounds = len(models[0].trees)
+        if rounds > seen:
+            scored = round_probabilities(self.rows, models, self.n_features, seen).withColumn("series", F.struct("model", "round"))
+            found = {tuple(r["series"]): r["auc"] for r in metrics.auc_by(scored, "series", "label", "probability").collect()}
+            for m in self.watched:
+                self.aucs.setdefault(m, []).extend((r, found.get((m, r))) for r in range(seen + 1, rounds + 1))
+        return all(last - best >= self.patience for best, last in map(self.rounds, self.watched))
+
+    def rounds(self, model: int) -> tuple[int, int]:
+        """(best round, last round) of a watched model."""
+        return last_round(self.aucs[model], self.patience)

@@ -1,10 +1,9 @@
 """The default model: boosted trees on the encoded feature table.
 
-The learner is Spark ML's `GBTClassifier` (logistic loss) with the model
-settings: 1,000 rounds by default, learning rate 0.05, trees of at most 32
-leaves (depth 5), about 90% of features per split and 80% of rows per round,
-seed 42, 255 bins and 20 rows per leaf. The rarer class is
-weighted by count(commoner) / count(rarer).
+The learner is `riskspark.operators.boosting` with the model settings: 1,000
+rounds by default, learning rate 0.05, trees of at most 31 leaves and depth 5,
+90% of features and 80% of rows per round, seed 42, 255 bins and 20 rows per
+leaf. The rarer class is weighted by count(commoner) / count(rarer).
 
 A `CreditModel` carries everything scoring needs: the trees, the feature
 order, the category codes and the fitted cleaning fill values. Scoring is a
@@ -16,26 +15,28 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from math import log
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.operators.boosting import NODE, BoostedTrees, boost, matrix
 from riskspark.operators.cleaning import CleaningFit
+from riskspark.operators.early_stopping import PATIENCE, Watch
 from riskspark.operators.encoding import aligned_numeric, codes_to_dict, fit_category_codes
-from riskspark.operators.sampling import class_weights
+from riskspark.session import ship_package
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
-# Training rows per partition of the cached model input: at most ROWS_PER_TRAINING_PARTITION, and small
-# inputs still spread over SMALL_TRAINING_PARTITIONS while each partition keeps MIN_ROWS_PER_TRAINING_PARTITION rows.
-ROWS_PER_TRAINING_PARTITION = 200_000
-MIN_ROWS_PER_TRAINING_PARTITION = 1_000
-SMALL_TRAINING_PARTITIONS = 8
+# Each level of a tree is a job over every partition of the binned rows, so partitions are sized by rows, not files.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+NODES_SCHEMA = ("tree int, node int, feature int, bin int, threshold double, left_child int, right_child int, "
+                "value double, gain double, n_rows bigint")
 
 
 @dataclass
@@ -45,6 +46,7 @@ class ModelConfig:
     n_rounds: int = 1000
     learning_rate: float = 0.05
     max_depth: int = 5
+    max_leaves: int = 31
     feature_fraction: float = 0.9
     bagging_fraction: float = 0.8
     seed: int = 42
@@ -52,19 +54,10 @@ class ModelConfig:
     min_rows_per_leaf: int = 20
     balance_classes: bool = True
 
-    def classifier(self) -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol="features", labelCol="label", lossType="logistic", maxIter=self.n_rounds,
-            stepSize=self.learning_rate, maxDepth=self.max_depth,
-            featureSubsetStrategy=str(self.feature_fraction), subsamplingRate=self.bagging_fraction,
-            seed=self.seed, maxBins=self.max_bins, minInstancesPerNode=self.min_rows_per_leaf,
-            cacheNodeIds=False, checkpointInterval=10,
-        )
-
 
 @dataclass
 class CreditModel:
-    gbt: GBTClassificationModel
+    trees: BoostedTrees
     feature_names: list[str]
     text_columns: list[str]
     codes: dict[str, dict[str, int]]
@@ -74,31 +67,35 @@ class CreditModel:
 
     # ---- scoring -------------------------------------------------------
     def features(self, df: DataFrame) -> DataFrame:
-        """Adds `features`, the model input vector, to `df` (absent features 0, unseen text -1)."""
+        """The columns of `df` that are no model features, and `features`, the array of those that are (absent ones 0, unseen text -1)."""
         encoded, cols = aligned_numeric(df, self.feature_names, self.codes, self.text_columns)
         keep = [c for c in df.columns if c not in self.feature_names]
-        numeric = encoded.select(*keep, *cols)
-        assembler = VectorAssembler(inputCols=self.feature_names, outputCol="features", handleInvalid="keep")
-        return assembler.transform(numeric).select(*keep, "features")
+        return encoded.select(*keep, F.array(*cols).alias("features"))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Adds `probability` (P(default)) and `log_odds` to `df`."""
         if not self.feature_names:
             raise ValueError("the model was saved without the names of its features, so it can't score rows")
-        feats = self.features(df)
-        out = self.gbt.transform(feats)
-        p = vector_to_array(F.col("probability"))[1]
-        margin = vector_to_array(F.col("rawPrediction"))[1]
-        keep = [c for c in feats.columns if c != "features"]
-        return out.select(*keep, F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)).alias("probability"),
-                          (2.0 * margin).alias("log_odds"))
+        ship_package(df.sparkSession)
+        shared, width = df.sparkSession.sparkContext.broadcast(self.trees), len(self.feature_names)
+
+        @F.arrow_udf("double")
+        def log_odds(x: pa.Array) -> pa.Array:
+            return pa.array(shared.value.log_odds(matrix(x, width)))
+
+        scored = self.features(df).withColumn("log_odds", log_odds("features")).drop("features")
+        return scored.select(*[c for c in scored.columns if c != "log_odds"],
+                             (1.0 / (1.0 + F.exp(-F.col("log_odds")))).alias("probability"), "log_odds")
 
     # ---- persistence ---------------------------------------------------
     def save(self, path: str, with_side_files: bool = True) -> dict[str, str]:
         """Save under `path`: the trees always; codes, fill values, feature names, config and metrics
         as side files when asked. Returns the written paths."""
         spark = SparkSession.getActiveSession()
-        self.gbt.write().overwrite().save(f"{path}/model")
+        nodes = [(t, n, *values) for t, tree in enumerate(self.trees.trees) for n, values in enumerate(tree.tolist())]
+        # The log-odds before the first tree are kept as a tree of one leaf, numbered -1.
+        nodes.append((-1, 0, -1, 0, 0.0, -1, -1, self.trees.start, 0.0, 0))
+        spark.createDataFrame(nodes, NODES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
         paths = {"model": f"{path}/model"}
         if with_side_files:
             meta = {
@@ -115,7 +112,7 @@ class CreditModel:
                 "overwrite").parquet(f"{path}/codes")
             summary = {
                 "timestamp": _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S"),
-                "model_type": "GBTClassifier",
+                "model_type": "BoostedTrees",
                 "n_features": len(self.feature_names),
                 "roc_auc": self.metrics.get("roc_auc"),
                 "feature_names": self.feature_names,
@@ -135,7 +132,7 @@ class CreditModel:
         from riskspark.sources.tables import path_exists
 
         spark = spark or SparkSession.getActiveSession()
-        gbt = GBTClassificationModel.read().session(spark).load(f"{path}/model")
+        trees = load_trees(spark, path)
         meta: dict = {}
         if path_exists(spark, f"{path}/meta"):
             meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
@@ -145,67 +142,99 @@ class CreditModel:
         names = meta.get("feature_names", [])
         fills = {k: CleaningFit(v["table"], v["medians"], v["fills"]) for k, v in meta.get("fills", {}).items()}
         config = ModelConfig(**meta["config"]) if "config" in meta else ModelConfig()
-        return CreditModel(gbt, names, meta.get("text_columns", []), codes, fills, config, meta.get("metrics", {}))
+        return CreditModel(trees, names, meta.get("text_columns", []), codes, fills, config, meta.get("metrics", {}))
 
 
 def text_feature_columns(df: DataFrame) -> list[str]:
     return [c for c, t in df.dtypes if t == "string" and c not in (KEY, LABEL)]
 
 
-def check_trainable(weights: DataFrame) -> None:
-    rows = weights.collect()
-    if not rows or sum(r["count"] for r in rows) == 0:
-        raise ValueError("cannot train on an empty table")
-    if len(rows) < 2:
-        raise ValueError("cannot train on a single class")
+def load_trees(spark: SparkSession, path: str) -> BoostedTrees:
+    start, trees = 0.0, {}
+    for r in sorted(spark.read.parquet(f"{path}/model").collect(), key=lambda r: (r["tree"], r["node"])):
+        if r["tree"] < 0:
+            start = r["value"]
+        else:
+            trees.setdefault(r["tree"], []).append(tuple(r)[2:])
+    return BoostedTrees(start, [np.array(trees[t], NODE) for t in sorted(trees)])
 
 
-def train(features: DataFrame, config: ModelConfig | None = None, codes_from: DataFrame | None = None,
-          numeric_text: list[str] = (), fills: dict[str, CleaningFit] | None = None) -> CreditModel:
-    """Fit category codes and boosted trees on a feature table (key, label and feature columns).
+@dataclass
+class Fit:
+    """A model with the AUC of the rows that watched it after each round, its best round and the last."""
 
-    Codes are fitted on `codes_from` (default: `features`); every column but
-    key and label is a model feature, in table order.
+    model: CreditModel
+    aucs: list[tuple[int, float | None]]
+    best: int
+    last: int
+
+
+def train_together(rows: DataFrame, uses: list[Column], config: ModelConfig, watches: dict[int, Column] | None = None,
+                   patience: int = PATIENCE, codes_from: DataFrame | None = None, numeric_text: list[str] = (),
+                   fills: dict[str, CleaningFit] | None = None) -> list[Fit]:
+    """Fit one model per entry of `uses`, the condition on the rows it learns from, in the same Spark jobs.
+
+    `watches` gives, by model, the condition on the rows that watch it; training ends for all models once every
+    watched one has gone `patience` rounds without a better AUC. Models hold the trees of all rounds done.
+    Codes are fitted on `codes_from` (default: `rows`). Every column but key, label and those that start with an
+    underscore is a model feature, in table order.
     """
-    config = config or ModelConfig()
-    names = [c for c in features.columns if c not in (KEY, LABEL)]
-    text_cols = text_feature_columns(features)
-    codes = codes_to_dict(fit_category_codes(codes_from if codes_from is not None else features, text_cols,
-                                             list(numeric_text)))
-    weights = class_weights(features)
-    check_trainable(weights)
-    model = CreditModel(None, names, text_cols, codes, dict(fills or {}), config)
-    w = {r[LABEL]: r["weight"] for r in weights.collect()} if config.balance_classes else {}
-    weight = F.lit(1.0)
-    for label, value in w.items():
-        weight = F.when(F.col(LABEL) == label, F.lit(value)).otherwise(weight)
-    # Each boosting level is a Spark job over every partition, so size partitions by rows, not files.
-    # Hash placement and a sorted order make row sampling, and so the fit, repeatable.
-    n_rows = sum(r["count"] for r in weights.collect())
-    spread = min(SMALL_TRAINING_PARTITIONS, -(-n_rows // MIN_ROWS_PER_TRAINING_PARTITION))
-    partitions = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION), spread)
-    placed = features.repartition(partitions, KEY).sortWithinPartitions(KEY)
-    data = model.features(placed).select(
-        F.col(LABEL).cast("double").alias("label"), "features", weight.alias("weight")).persist()
+    names = [c for c in rows.columns if c not in (KEY, LABEL) and not c.startswith("_")]
+    text_cols = [c for c in text_feature_columns(rows) if c in names]
+    codes = codes_to_dict(fit_category_codes(codes_from if codes_from is not None else rows, text_cols, list(numeric_text)))
+    counts = rows.groupBy(F.col(LABEL).cast("int").alias("label")).agg(
+        F.count(F.lit(1)).alias("rows"), *(F.count_if(use).alias(f"m{i}") for i, use in enumerate(uses))).collect()
+    label, weights, starts = F.col(LABEL).cast("double"), [], []
+    for i, use in enumerate(uses):
+        of = {r["label"]: r[f"m{i}"] for r in counts if r[f"m{i}"]}
+        if len(of) < 2:
+            raise ValueError("cannot train on a single class" if of else "cannot train on an empty table")
+        weight = {k: max(of.values()) / n if config.balance_classes else 1.0 for k, n in of.items()}
+        weights.append(F.when(use, F.when(label == 1, weight[1]).otherwise(weight[0])).otherwise(0.0))
+        starts.append(log(weight[1] * of[1] / (weight[0] * of[0])))
+    watching = [F.when(use, F.lit(m)) for m, use in (watches or {}).items()]
+    shell = CreditModel(BoostedTrees(), names, text_cols, codes, dict(fills or {}), config)
+    # Placing rows by key in a sorted order makes the sampling of rows, and so the fit, repeatable.
+    partitions = -(-sum(r["rows"] for r in counts) // ROWS_PER_TRAINING_PARTITION)
+    placed = rows.withColumns({"_weights": F.array(*weights), "_label": label,
+                               "_watching": F.array_compact(F.array(*watching)) if watching else F.array().cast("array<int>")})
+    placed = placed.repartition(partitions, KEY).sortWithinPartitions(KEY)
+    data = shell.features(placed).select(F.col("_label").alias("label"), F.col("_weights").alias("weights"),
+                                         F.col("features").alias("x"), "_watching").persist()
+    watch: Watch | None = None
+    if watches:
+        watch = Watch(data.select(F.explode("_watching").alias("model"), "label", "x"), len(names), list(watches), patience)
     try:
-        clf = config.classifier().setWeightCol("weight")
-        model.gbt = clf.fit(data)
+        grown = boost(data, len(names), starts, config, watch)
+        if watch:
+            watch(grown)
     finally:
         data.unpersist()
-    return model
+    fits = []
+    for m, trees in enumerate(grown):
+        best, last = watch.rounds(m) if m in (watches or {}) else (len(trees.trees), len(trees.trees))
+        fits.append(Fit(replace(shell, trees=trees), watch.aucs[m][:last] if m in (watches or {}) else [], best, last))
+    return fits
+
+
+def train(features: DataFrame, config: ModelConfig | None = None, codes_from: DataFrame | None = None,
+          numeric_text: list[str] = (), fills: dict[str, CleaningFit] | None = None) -> CreditModel:
+    """Fit category codes and boosted trees on a feature table (key, label and feature columns)."""
+    fit, = train_together(features, [F.lit(True)], config or ModelConfig(), codes_from=codes_from, numeric_text=numeric_text, fills=fills)
+    return fit.model
 
 
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
-    """The node table of a saved ensemble: treeID and node fields (id, prediction, rawCount, gain, children, split)."""
-    return spark.read.parquet(f"{model_path}/model/data").select("treeID", "nodeData.*")
+    """The node table of a saved model: tree, node, feature (-1 for a leaf), threshold, children, value, gain and rows."""
+    return spark.read.parquet(f"{model_path}/model")
 
 
 def feature_importance(spark: SparkSession, model_path: str, feature_names: list[str], top: int = 20) -> DataFrame:
     """Per model feature: split_count, gain_share, rank by splits (ties by name) and in_top_N."""
     from pyspark.sql.window import Window
 
-    nodes = tree_nodes(spark, model_path).filter(F.col("leftChild") >= 0)
-    per_feature = nodes.groupBy(F.col("split.featureIndex").alias("idx")).agg(
+    nodes = tree_nodes(spark, model_path).filter(F.col("feature") >= 0)
+    per_feature = nodes.groupBy(F.col("feature").alias("idx")).agg(
         F.count(F.lit(1)).alias("split_count"), F.sum("gain").alias("gain"))
     names = spark.createDataFrame(list(enumerate(feature_names)), "idx int, feature string")
     joined = names.join(per_feature, "idx", "left").select(

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,13 +18,14 @@ from riskspark.functions.catalogue import tag_groups
 from riskspark.functions.columns import band_advice, format_percentage, predicted_class, risk_band
 from riskspark.operators import metrics, sampling
 from riskspark.operators.cleaning import PRESETS
-from riskspark.operators.early_stopping import PATIENCE, grow
+from riskspark.operators.boosting import final_probabilities, round_probabilities
+from riskspark.operators.early_stopping import PATIENCE
 from riskspark.operators.encoding import fit_category_codes
 from riskspark.operators.explain import feature_contributions as explain_rows
-from riskspark.operators.model import KEY, LABEL, CreditModel, ModelConfig, feature_importance as split_importance
-from riskspark.operators.model import text_feature_columns, train
+from riskspark.operators.model import KEY, LABEL, CreditModel, Fit, ModelConfig, feature_importance as split_importance
+from riskspark.operators.model import text_feature_columns, train_together
 from riskspark.plans.features import cleaned, feature_table_written, fit_fill_values
-from riskspark.session import ship_package, work_path
+from riskspark.session import work_path
 from riskspark.sources.tables import folder_version, load_table, path_exists
 
 # Models fitted in this session and where they are saved, by (application id, files of the data folder, part, config).
@@ -51,28 +51,20 @@ def train_side(ft: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     return joined.filter(~F.col("is_test")).drop("is_test"), joined.filter(F.col("is_test")).drop("is_test")
 
 
-def watched_rounds(rows: DataFrame, watched: DataFrame, config: ModelConfig, numeric_text: list[str],
-                   patience: int = PATIENCE) -> tuple[tuple[CreditModel, str], list, int, int]:
-    """Fits `rows` until more rounds stop helping `watched`: the longest fit and its folder, AUC by round, best and last round."""
-    spark = rows.sparkSession
-
-    def fit(rounds: int) -> tuple[CreditModel, str]:
-        model, path = train(rows, replace(config, n_rounds=rounds), numeric_text=numeric_text), work_path(spark, "boosting")
-        model.gbt.write().save(f"{path}/model")
-        return model, path
-
-    def aucs_of(fitted: tuple[CreditModel, str]) -> list[tuple[int, float]]:
-        scored = round_probabilities(spark, *fitted, watched).select("round", F.col(LABEL).alias("label"), F.col("probability").alias("score"))
-        return sorted((r["round"], r["auc"]) for r in metrics.auc_by(scored, "round").collect())
-
-    return grow(fit, aucs_of, config.n_rounds, patience)
+def train_stopping_early(rows: DataFrame, config: ModelConfig, numeric_text: list[str], fills: dict | None = None) -> CreditModel:
+    """The model of all `rows`, with as many rounds as were best for a fifth of its applicants in a model grown beside it without them."""
+    marked = rows.join(_split(rows, config.seed + 1).select(KEY, F.col("is_test").alias("_watches")), KEY)
+    watched, whole = train_together(marked, [~F.col("_watches"), F.lit(True)], config, {0: F.col("_watches")},
+                                    numeric_text=numeric_text, fills=fills)
+    return replace(whole.model, trees=whole.model.trees.first(watched.best))
 
 
-def train_stopping_early(rows: DataFrame, config: ModelConfig, numeric_text: list[str], fills: dict | None = None) -> CreditModel:
-    """The model of all `rows`, with as many rounds as were best for a fifth of its applicants while they were kept out."""
-    fitted, watched = train_side(rows, config.seed + 1)
-    _, _, best, _ = watched_rounds(fitted, watched, config, numeric_text)
-    return train(rows, replace(config, n_rounds=best), numeric_text=numeric_text, fills=fills)
+def train_watched(rows: DataFrame, watching: DataFrame, config: ModelConfig, numeric_text: list[str],
+                  patience: int = PATIENCE, fills: dict | None = None) -> Fit:
+    """A model of `rows`, codes included, grown until more rounds stop helping the `watching` rows."""
+    both = rows.withColumn("_watches", F.lit(False)).unionByName(watching.withColumn("_watches", F.lit(True)))
+    fit, = train_together(both, [~F.col("_watches")], config, {0: F.col("_watches")}, patience, rows, numeric_text, fills)
+    return fit
 
 
 def fitted_model(spark: SparkSession, folder: str, part: str = "all", config: ModelConfig | None = None) -> tuple[CreditModel, str]:
@@ -101,15 +93,13 @@ def category_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """(SK_ID_CURR, TARGET, features array<double>) in the model's feature order."""
-    from pyspark.ml.functions import vector_to_array
-
     from riskspark.operators.encoding import codes_to_dict
 
     ft = feature_table_written(spark, folder)
     text_cols = text_feature_columns(ft)
     codes = codes_to_dict(fit_category_codes(ft, text_cols, numeric_text_columns(spark, folder)))
     shell = CreditModel(None, [c for c in ft.columns if c not in (KEY, LABEL)], text_cols, codes)
-    return shell.features(ft).select(KEY, LABEL, vector_to_array("features").alias("features"))
+    return shell.features(ft).select(KEY, LABEL, "features")
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,24 +202,27 @@ def holdout_train_evaluate(spark: SparkSession, folder: str, output: str | None
 
 
 def cross_validate_rows(rows: DataFrame, config: ModelConfig, k: int = 5, numeric_text: list[str] = ()) -> DataFrame:
-    """Per fold: a fresh model on the other folds scores the fold; rows counted and AUC computed."""
-    spark = rows.sparkSession
-    folds = sampling.stratified_folds(sampling.applicants(rows), k, config.seed).select(KEY, "fold")
-    with_fold = rows.join(folds, KEY, "inner").persist()
-
-    def run_fold(f: int) -> tuple:
-        fit_rows = with_fold.filter(F.col("fold") != f).drop("fold")
-        test_rows = with_fold.filter(F.col("fold") == f).drop("fold")
-        model = train_stopping_early(fit_rows, config, numeric_text)
-        scored = model.score(test_rows).select(F.col(LABEL).alias("label"), F.col("probability").alias("score"))
-        auc = metrics.roc_auc(scored).first()["auc"]
-        return (f, fit_rows.count(), test_rows.count(), auc)
-
-    # Fold fits are independent; submitting them from parallel threads lets Spark run their jobs side by side.
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        results = list(pool.map(run_fold, range(k)))
-    with_fold.unpersist()
-    return spark.createDataFrame(results, "fold int, train_rows bigint, test_rows bigint, auc double")
+    """Per fold: a fresh model on the other folds scores the fold; rows counted and AUC computed.
+
+    All folds grow in the same jobs. Beside each fold's model grows one without a fifth of its applicants, who
+    watch it to find the number of rounds.
+    """
+    people = sampling.applicants(rows)
+    folds = sampling.stratified_folds(people, k, config.seed).select(KEY, F.col("fold").alias("_fold"))
+    parts = sampling.stratified_folds(people, 5, config.seed + 1).select(KEY, (F.col("fold") == 0).alias("_watches"))
+    marked = rows.join(folds, KEY).join(parts, KEY).persist()
+    others = [F.col("_fold") != f for f in range(k)]
+    fits = train_together(marked, [o & ~F.col("_watches") for o in others] + others, config,
+                          {f: o & F.col("_watches") for f, o in enumerate(others)}, numeric_text=numeric_text)
+    models = [replace(fits[k + f].model, trees=fits[k + f].model.trees.first(fits[f].best)) for f in range(k)]
+    encoded = models[0].features(marked).select(
+        F.col("_fold").alias("model"), F.col(LABEL).alias("label"), F.col("features").alias("x"))
+    scored = final_probabilities(encoded, [m.trees for m in models], len(models[0].feature_names)).withColumnRenamed("model", "fold")
+    total = F.sum("test_rows").over(Window.partitionBy())
+    sizes = scored.groupBy("fold").agg(F.count(F.lit(1)).alias("test_rows")).select("fold", (total - F.col("test_rows")).alias("train_rows"), "test_rows")
+    result = sizes.join(metrics.auc_by(scored, "fold", "label", "probability"), "fold").orderBy("fold").collect()
+    marked.unpersist()
+    return rows.sparkSession.createDataFrame(result, "fold int, train_rows bigint, test_rows bigint, auc double")
 
 
 def cross_validate(spark: SparkSession, folder: str, config: ModelConfig | None = None) -> DataFrame:
@@ -396,73 +389,17 @@ def applicant_risk_report(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.transform("_top", lambda s: s["feature"]), F.array().cast("array<string>")).alias("top_reasons"))
 
 
-def round_probabilities(spark: SparkSession, model: CreditModel, model_path: str, rows: DataFrame) -> DataFrame:
-    """(SK_ID_CURR, TARGET, round, probability): each row scored by the ensemble of the first `round` trees."""
-    import numpy as np
-    import pyarrow as pa
-    from pyspark.ml.functions import vector_to_array
-
-    from riskspark.operators.model import tree_nodes
-
-    nodes = tree_nodes(spark, model_path).select(
-        "treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex",
-        F.try_element_at(F.col("split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold")).collect()
-    weights = list(model.gbt.treeWeights)
-    trees = []
-    for tid in range(len(weights)):
-        mine = sorted((r for r in nodes if r["treeID"] == tid), key=lambda r: r["id"])
-        size = max(r["id"] for r in mine) + 1
-        arr = {k: np.zeros(size) for k in ("value", "threshold")}
-        arr.update({k: np.full(size, -1, dtype=np.int64) for k in ("left", "right", "feature")})
-        for r in mine:
-            arr["value"][r["id"]] = r["prediction"]
-            arr["left"][r["id"]], arr["right"][r["id"]] = r["leftChild"], r["rightChild"]
-            arr["feature"][r["id"]] = r["featureIndex"] if r["leftChild"] >= 0 else 0
-            arr["threshold"][r["id"]] = r["threshold"] if r["threshold"] is not None else 0.0
-        trees.append((arr, weights[tid], model.config.max_depth))
-    shared = spark.sparkContext.broadcast(trees)
-    ship_package(spark)
-    n_features = len(model.feature_names)
-    arrays = model.features(rows).select(KEY, F.col(LABEL).cast("byte").alias(LABEL),
-                                         vector_to_array("features").alias("x"))
-
-    def per_round(batches):
-        ts = shared.value
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(n, n_features).astype(float)
-            margin = np.zeros(n)
-            out = np.zeros((n, len(ts)))
-            rows_idx = np.arange(n)
-            for t, (arr, w, depth) in enumerate(ts):
-                node = np.zeros(n, dtype=np.int64)
-                for _ in range(depth + 1):
-                    leaf = arr["left"][node] < 0
-                    go_left = x[rows_idx, arr["feature"][node]] <= arr["threshold"][node]
-                    node = np.where(leaf, node, np.where(go_left, arr["left"][node], arr["right"][node]))
-                margin = margin + w * arr["value"][node]
-                out[:, t] = 1.0 / (1.0 + np.exp(-2.0 * margin))
-            offsets = pa.array(np.arange(0, n * len(ts) + 1, len(ts), dtype=np.int32))
-            probs = pa.ListArray.from_arrays(offsets, pa.array(out.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([batch.column(KEY), batch.column(LABEL), probs], names=[KEY, LABEL, "p"])
-
-    scored = arrays.mapInArrow(per_round, f"{KEY} bigint, {LABEL} tinyint, p array<double>")
-    return scored.select(KEY, LABEL, F.posexplode("p").alias("round", "probability")).withColumn(
-        "round", (F.col("round") + 1).cast("int"))
-
-
 def boosting_rounds_curve(spark: SparkSession, folder: str, config: ModelConfig | None = None, patience: int = PATIENCE) -> DataFrame:
     """Held-out AUC and log-loss after each boosting round, until AUC has not improved for `patience` rounds."""
     train_rows, test_rows = train_side(feature_table_written(spark, folder))
-    fitted, aucs, best, last = watched_rounds(train_rows, test_rows, config or ModelConfig(), numeric_text_columns(spark, folder), patience)
+    fit = train_watched(train_rows, test_rows, config or ModelConfig(), numeric_text_columns(spark, folder), patience)
+    rows = fit.model.features(test_rows).select(F.lit(0).alias("model"), F.col(LABEL).alias("label"), F.col("features").alias("x"))
+    scored = round_probabilities(rows, [fit.model.trees.first(fit.last)], len(fit.model.feature_names))
     p = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    y = F.col(LABEL).cast("double")
-    loss = (round_probabilities(spark, *fitted, test_rows).where(F.col("round") <= last).groupBy("round")
-            .agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("test_logloss")))
-    curve = spark.createDataFrame(aucs, "round int, test_auc double").join(loss, "round")
-    return curve.select("round", "test_auc", "test_logloss", (F.col("round") == best).alias("is_best"))
+    y = F.col("label")
+    loss = scored.groupBy("round").agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("test_logloss"))
+    curve = spark.createDataFrame(fit.aucs, "round int, test_auc double").join(loss, "round")
+    return curve.select("round", "test_auc", "test_logloss", (F.col("round") == fit.best).alias("is_best"))
 
 
 def early_stopped_training(spark: SparkSession, folder: str, output: str | None = None, config: ModelConfig | None = None) -> DataFrame:
@@ -473,14 +410,13 @@ def early_stopped_training(spark: SparkSession, folder: str, output: str | None
     config = config or ModelConfig()
     others, test = train_side(feature_table_written(spark, folder), config.seed)
     fitted, watching = train_side(others, config.seed + 1)
-    numeric_text = numeric_text_columns(spark, folder)
-    _, aucs, best, last = watched_rounds(fitted, watching, config, numeric_text)
-    model = train(fitted, replace(config, n_rounds=best), numeric_text=numeric_text, fills=fit_fill_values(spark, folder))
+    fit = train_watched(fitted, watching, config, numeric_text_columns(spark, folder), fills=fit_fill_values(spark, folder))
+    model, watching_auc = replace(fit.model, trees=fit.model.trees.first(fit.best)), dict(fit.aucs)[fit.best]
     test_auc = metrics.roc_auc(model.score(test), LABEL, "probability").first()["auc"]
-    model.metrics = {"roc_auc": test_auc, "watching_auc": dict(aucs)[best]}
+    model.metrics = {"roc_auc": test_auc, "watching_auc": watching_auc}
     model.save(output or work_path(spark, "early_stopped_model"))
     sizes = [rows.select(KEY).distinct().count() for rows in (fitted, watching, test)]
-    return spark.createDataFrame([(*sizes, last, best, dict(aucs)[best], test_auc)],
+    return spark.createDataFrame([(*sizes, fit.last, fit.best, watching_auc, test_auc)],
                                  "fitted_applicants bigint, watching_applicants bigint, test_applicants bigint, "
                                  "rounds_done int, best_round int, watching_auc double, test_auc double")
 

@@ -57,7 +57,7 @@ def test_a_row_scores_the_same_alone(spark, small_model):
 def test_split_counts_add_up_to_inner_nodes(spark, small_model):
     _, model, path = small_model
     imp = feature_importance(spark, path, model.feature_names)
-    inner = tree_nodes(spark, path).filter(F.col("leftChild") >= 0).count()
+    inner = tree_nodes(spark, path).filter(F.col("feature") >= 0).count()
     assert imp.agg(F.sum("split_count")).first()[0] == inner
     assert imp.count() == len(model.feature_names)
     assert imp.agg(F.sum("gain_share")).first()[0] == pytest.approx(1.0)

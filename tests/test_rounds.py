@@ -1,4 +1,10 @@
-from riskspark.operators.early_stopping import grow, last_round
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from riskspark.operators.boosting import NODE, BoostedTrees, boost, most_useful
+from riskspark.operators.early_stopping import last_round
+from riskspark.operators.model import ModelConfig, train_together
 
 
 def test_stopping_round_waits_for_patience_after_the_best():
@@ -15,15 +21,77 @@ def test_rounds_without_an_auc_are_all_done():
     assert last_round([(1, None), (2, None), (3, None)], 1) == (3, 3)
 
 
-def test_longer_fits_end_where_single_rounds_would():
-    fits = []
+def noisy_rows(n=600, width=4):
+    """Made-up rows whose label follows the first two of their values."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 30, (n, width)).astype(float)
+    y = (x[:, 0] + (x[:, 1] > 12) * 10 + rng.normal(0, 6, n) > 20).astype(float)
+    return x, y
+
+
+def brute_force_tree(x, y, score, rate, depth, min_rows):
+    """Leaf value of every row, trying every split of every value of every feature."""
+    p = 1 / (1 + np.exp(-score))
+    g, h, out = p - y, p * (1 - p), np.zeros(len(y))
+
+    def grow(rows, level):
+        best = (1e-12, None)
+        for f in range(x.shape[1]) if level < depth else ():
+            for cut in np.unique(x[rows, f])[:-1]:
+                left = rows[x[rows, f] <= cut]
+                right = rows[x[rows, f] > cut]
+                if min(len(left), len(right)) >= min_rows:
+                    gain = sum(g[s].sum() ** 2 / h[s].sum() * sign for s, sign in ((left, 1), (right, 1), (rows, -1)))
+                    if gain > best[0] + 1e-9:
+                        best = gain, (left, right)
+        if best[1] is None:
+            out[rows] = -rate * g[rows].sum() / h[rows].sum()
+        else:
+            for side in best[1]:
+                grow(side, level + 1)
+
+    grow(np.arange(len(y)), 0)
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_trees_equal_those_of_a_search_over_all_splits(spark, partitions):
+    x, y = noisy_rows()
+    config = ModelConfig(n_rounds=3, learning_rate=0.3, max_depth=3, feature_fraction=1.0, bagging_fraction=1.0)
+    rows = spark.createDataFrame([(float(b), a.tolist(), [1.0]) for a, b in zip(x, y)], "label double, x array<double>, weights array<double>")
+    model, = boost(rows.repartition(partitions), x.shape[1], [0.0], config)
+    score = np.zeros(len(y))
+    for done in range(3):
+        score = score + brute_force_tree(x, y, score, 0.3, 3, 20)
+        assert model.first(done + 1).log_odds(x) == pytest.approx(score, abs=1e-9)
+
+
+def test_the_least_useful_split_goes_when_leaves_are_too_many():
+    leaf = (-1, 0, 0.0, -1, -1)
+    tree = np.array([(0, 0, 5.0, 1, 2, 0.0, 9.0, 10), (1, 0, 1.0, 3, 4, 0.1, 2.0, 6), (1, 0, 2.0, 5, 6, 0.2, 3.0, 4),
+                     (*leaf, 1.0, 0.0, 3), (*leaf, 2.0, 0.0, 3), (*leaf, 3.0, 0.0, 2), (*leaf, 4.0, 0.0, 2)], NODE)
+    kept = BoostedTrees(0.0, [most_useful(tree, 3)])
+    assert len(kept.trees[0]) == 5
+    assert kept.log_odds(np.array([[0.0, 0.0], [9.0, 0.0], [9.0, 9.0]])).tolist() == [0.1, 3.0, 4.0]
+
+
+def applicants(spark):
+    x, y = noisy_rows()
+    rows = [(i, int(b), *a.tolist()) for i, (a, b) in enumerate(zip(x, y))]
+    return spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, a double, b double, c double, d double")
+
+
+def test_models_grown_together_equal_those_grown_alone(spark):
+    rows, config = applicants(spark), ModelConfig(n_rounds=4, feature_fraction=1.0)
+    uses = [F.col("SK_ID_CURR") % 3 != k for k in range(2)]
+    together = train_together(rows, uses, config)
+    for use, fit in zip(uses, together):
+        alone, = train_together(rows, [use], config)
+        assert all((a == b).all() for a, b in zip(fit.model.trees.trees, alone.model.trees.trees, strict=True))
 
-    def fit(rounds):
-        fits.append(rounds)
-        return rounds
 
-    for best in (1, 7, 40, 95, 100):
-        aucs_of = lambda rounds: [(r, -abs(r - best) / 100) for r in range(1, rounds + 1)]
-        fitted, aucs, found, last = grow(fit, aucs_of, 100, 10)
-        assert (found, last, len(aucs)) == (best, min(best + 10, 100), min(best + 10, 100)) and fitted >= last
-    assert max(fits) == 100
+def test_training_ends_after_the_last_useful_round(spark):
+    watches = F.col("SK_ID_CURR") % 4 == 0
+    fit, = train_together(applicants(spark), [~watches], ModelConfig(n_rounds=120), {0: watches}, patience=5)
+    assert len(fit.model.trees.trees) < 120 and fit.last == fit.best + 5 == len(fit.aucs)
+    assert dict(fit.aucs)[fit.best] == max(auc for _, auc in fit.aucs) > 0.8
