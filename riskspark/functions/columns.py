@@ -6,7 +6,7 @@ composes into a single `select`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
@@ -97,3 +97,8 @@ def format_currency(c: Column) -> Column:
 def format_percentage(ratio: Column) -> Column:
     """A ratio as a percentage to two decimals without separators: 0.1234 -> 12.34%."""
     return F.when(ratio.isNotNull(), F.concat(F.call_function("format_number", ratio * 100, F.lit("0.00")), F.lit("%")))
+
+
+def with_known_values(df: DataFrame) -> DataFrame:
+    """`df` with NaN as NULL."""
+    return df.select([F.when(~is_missing(f.name, f.dataType), F.col(f.name)).alias(f.name) for f in df.schema.fields])
