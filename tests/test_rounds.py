@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from riskspark.operators.boosting import NODE, BoostedTrees, boost, most_useful
 from riskspark.operators.early_stopping import last_round
 from riskspark.operators.model import ModelConfig, train_together
+from riskspark.plans.modelling import cross_validate_rows
 
 
 def test_stopping_round_waits_for_patience_after_the_best():
@@ -95,3 +96,11 @@ def test_training_ends_after_the_last_useful_round(spark):
     fit, = train_together(applicants(spark), [~watches], ModelConfig(n_rounds=120), {0: watches}, patience=5)
     assert len(fit.model.trees.trees) < 120 and fit.last == fit.best + 5 == len(fit.aucs)
     assert dict(fit.aucs)[fit.best] == max(auc for _, auc in fit.aucs) > 0.8
+
+
+def test_every_fold_is_scored_by_a_model_of_the_others(spark):
+    rows = applicants(spark)
+    rows = rows.union(rows.limit(7))
+    found = cross_validate_rows(rows, ModelConfig(n_rounds=6), 3).toPandas()
+    assert found.fold.tolist() == [0, 1, 2] and found.test_rows.sum() == 607 and (found.train_rows + found.test_rows == 607).all()
+    assert found.auc.between(0.8, 1).all()
