@@ -53,3 +53,8 @@ def test_saved_model_scores_as_before(spark, sf01, monkeypatch):
     assert (batch.predicted == (batch.probability > 0.5)).all() or (batch.predicted == (batch.probability >= 0.5)).all()
     top = modelling.contribution_importance(spark, sf01).toPandas()
     assert sorted(top["rank"]) == list(range(1, 21)) and top.sort_values("rank").mean_abs_contribution.is_monotonic_decreasing
+
+
+def test_a_model_is_fitted_once_per_session(spark, sf01):
+    config = ModelConfig(n_rounds=2)
+    assert modelling.fitted_model(spark, sf01, config=config)[1] == modelling.fitted_model(spark, sf01, config=config)[1]
