@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators.boosting import NODE, BoostedTrees, boost, most_useful
 from riskspark.operators.early_stopping import last_round
-from riskspark.operators.model import ModelConfig, train_together
+from riskspark.operators.model import ModelConfig, train_together, training_partitions
 from riskspark.plans.modelling import cross_validate_rows
 
 
@@ -104,3 +104,15 @@ def test_every_fold_is_scored_by_a_model_of_the_others(spark):
     found = cross_validate_rows(rows, ModelConfig(n_rounds=6), 3).toPandas()
     assert found.fold.tolist() == [0, 1, 2] and found.test_rows.sum() == 607 and (found.train_rows + found.test_rows == 607).all()
     assert found.auc.between(0.8, 1).all()
+
+
+def test_more_rows_take_no_more_partitions_once_every_core_has_one():
+    assert [training_partitions(n, 12) for n in (1, 70_000, 700_000, 4_200_000)] == [1, 7, 12, 12]
+    assert training_partitions(30_000_000, 12) == 30
+
+
+def test_a_model_without_watching_rows_gets_the_rounds_best_for_its_leader(spark):
+    watches = F.col("SK_ID_CURR") % 4 == 0
+    leader, follower = train_together(applicants(spark), [~watches, F.lit(True)], ModelConfig(n_rounds=60), {0: watches}, patience=5, followers={1: 0})
+    assert len(leader.model.trees.trees) == leader.best + 5
+    assert len(follower.model.trees.trees) == leader.best
