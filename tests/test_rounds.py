@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskspark.operators import boosting
 from riskspark.operators.boosting import NODE, BoostedTrees, boost, most_useful
 from riskspark.operators.early_stopping import last_round
 from riskspark.operators.model import ModelConfig, train_together, training_partitions
@@ -116,3 +117,18 @@ def test_a_model_without_watching_rows_gets_the_rounds_best_for_its_leader(spark
     leader, follower = train_together(applicants(spark), [~watches, F.lit(True)], ModelConfig(n_rounds=60), {0: watches}, patience=5, followers={1: 0})
     assert len(leader.model.trees.trees) == leader.best + 5
     assert len(follower.model.trees.trees) == leader.best
+
+
+def test_sums_merged_by_the_driver_or_by_tasks_give_the_same_trees(spark, monkeypatch):
+    rows, config = applicants(spark), ModelConfig(n_rounds=3, max_depth=4)
+    monkeypatch.setattr("riskspark.operators.model.MIN_ROWS_PER_TRAINING_PARTITION", 200)
+    grown = []
+    for limit in (boosting.MAX_MERGED_BYTES, 0):
+        monkeypatch.setattr(boosting, "MAX_MERGED_BYTES", limit)
+        grown.append(train_together(rows, [F.lit(True)], config)[0].model.trees.trees)
+    assert all((a == b).all() for a, b in zip(*grown, strict=True))
+
+
+def test_small_tables_grow_trees_without_a_shuffle():
+    assert boosting._feature_groups(155, 12, 12_000, 1, 5) == [(0, 155)]
+    assert len(boosting._feature_groups(155, 1_000, 12_000, 1, 5)) == 155
