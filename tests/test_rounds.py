@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskspark.operators import boosting
-from riskspark.operators.boosting import NODE, BoostedTrees, boost, most_useful
+from riskspark.operators import boosting, metrics
+from riskspark.operators.boosting import NODE, BoostedTrees, boost, most_useful, round_aucs, round_probabilities
 from riskspark.operators.early_stopping import last_round
 from riskspark.operators.model import ModelConfig, train_together, training_partitions
 from riskspark.plans.modelling import cross_validate_rows
@@ -132,3 +132,14 @@ def test_sums_merged_by_the_driver_or_by_tasks_give_the_same_trees(spark, monkey
 def test_small_tables_grow_trees_without_a_shuffle():
     assert boosting._feature_groups(155, 12, 12_000, 1, 5) == [(0, 155)]
     assert len(boosting._feature_groups(155, 1_000, 12_000, 1, 5)) == 155
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_aucs_of_all_rounds_are_exact(spark, parts):
+    x, y = noisy_rows()
+    rows = spark.createDataFrame([(0, float(b), a.tolist()) for a, b in zip(x, y)], "model int, label double, x array<double>").repartition(3)
+    leaf = (-1, 0, 0.0, -1, -1)
+    trees = [np.array([(f, 0, 12.0, 1, 2, 0.0, 1.0, 600), (*leaf, -v, 0.0, 300), (*leaf, v, 0.0, 300)], NODE) for f, v in ((0, 2.0), (1, 0.5), (2, 0.1))]
+    models = [BoostedTrees(0.0, trees)]
+    expected = metrics.auc_by(round_probabilities(rows, models, 4, [1]), "round", "label", "probability").collect()
+    assert round_aucs(rows, models, 4, [1], parts) == {(0, r["round"]): r["auc"] for r in expected} and len(expected) == 2
