@@ -15,25 +15,26 @@ def column_totals(df: DataFrame, table: str) -> DataFrame:
     """Per column of `df`: table_name, column_name, row_count, missing_count, distinct_count and total (numbers only).
 
     Values are counted once per column and value before columns are summed up, so a
-    common value takes one row per task. NaN is missing, and -0.0 is 0.0.
+    common value takes one row per task. Numbers are compared as numbers, not as text. NaN is missing, and -0.0 is 0.0.
     """
     entries = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        numeric = field.dataType.typeName() != "string"
+    for i, field in enumerate(df.schema.fields):
+        c, name = F.col(f"`{field.name}`"), field.dataType.typeName()
         present = F.when(~is_missing(c, field.dataType), c)
-        text = (present + 0).cast("string") if numeric else present
-        entries.append(F.struct(F.lit(field.name).alias("column_name"), text.alias("value"),
-                                (present.cast("double") if numeric else F.lit(None).cast("double")).alias("number")))
-    values = (df.select(F.explode(F.array(*entries)).alias("e")).groupBy("e.column_name", "e.value")
-              .agg(F.count(F.lit(1)).alias("rows"), F.sum("e.number").alias("number")))
-    counted = values.groupBy("column_name").agg(
-        F.sum("rows").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("missing_count"),
-        F.count("value").alias("distinct_count"), F.sum("number").alias("total"))
+        kind = "string" if name == "string" else "long" if name in ("byte", "short", "integer", "long") else "double"
+        entries.append(F.struct(F.lit(i).alias("position"), *(
+            (present if k == kind else F.lit(None)).cast(k).alias(k) for k in ("string", "long", "double"))))
+    values = df.select(F.explode(F.array(*entries)).alias("e")).groupBy("e.position", "e.string", "e.long", "e.double").agg(
+        F.count(F.lit(1)).alias("rows"))
+    missing = F.col("string").isNull() & F.col("long").isNull() & F.col("double").isNull()
+    number = F.coalesce(F.col("long").cast("double"), F.col("double"))
+    counted = values.groupBy("position").agg(
+        F.sum("rows").alias("row_count"), F.sum(F.when(missing, F.col("rows"))).alias("missing_count"),
+        F.count_if(~missing).alias("distinct_count"), F.sum(number * F.col("rows")).alias("total"))
     # An empty table still reports its columns.
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "position int, column_name string")
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "missing_count", "distinct_count")]
-    return names.join(counted, "column_name", "left").select(F.lit(table).alias("table_name"), "column_name", *counts, "total")
+    return names.join(counted, "position", "left").select(F.lit(table).alias("table_name"), "column_name", *counts, "total")
 
 
 def import_csv_dataset(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -78,3 +78,14 @@ def test_import_writes_typed_tables_and_reports_columns(spark, tmp_path):
     assert found["bureau_balance", "SK_ID_BUREAU"] == (3, 0, 2, 17.0) and found["bureau_balance", "MONTHS_BALANCE"] == (3, 1, 2, -4.0)
     assert found["bureau_balance", "STATUS"] == (3, 0, 2, None) and found["bureau", "SK_ID_CURR"] == (0, 0, 0, None)
     assert dict(spark.read.parquet(str(tmp_path / "out" / "bureau_balance.parquet")).dtypes)["MONTHS_BALANCE"] == "bigint"
+
+
+def test_imported_numbers_are_counted_as_numbers(spark, capsys):
+    from riskspark.plans.imports import column_totals
+
+    rows = [(2**60, 0.0, "a"), (2**60 + 1, -0.0, "a"), (2**60 + 1, float("nan"), None), (None, 1.5, "")]
+    report = column_totals(spark.createDataFrame(rows, "k long, v double, t string"), "made_up")
+    report.explain()
+    assert "as string)" not in capsys.readouterr().out
+    found = {r["column_name"]: tuple(r)[2:] for r in report.collect()}
+    assert found == {"k": (4, 1, 2, 3.0 * 2**60), "v": (4, 1, 2, 1.5), "t": (4, 1, 2, None)}
