@@ -68,6 +68,17 @@ def test_trees_equal_those_of_a_search_over_all_splits(spark, partitions):
         assert model.first(done + 1).log_odds(x) == pytest.approx(score, abs=1e-9)
 
 
+def test_bin_edges_repeat_a_row_once_per_ten_features(spark):
+    x = np.random.default_rng(3).integers(0, 40, (100, 23)).astype(float)
+    x[::3, 4], x[:, 21] = np.nan, np.nan
+    rows = spark.createDataFrame([(a.tolist(),) for a in x], "x array<double>").repartition(2)
+    assert boosting.feature_groups(rows, 23).count() == 3 * 100
+    for values, edges in zip(x.T, boosting.bin_edges(rows, 23, 16), strict=True):
+        known = values[~np.isnan(values)]
+        expected = np.unique(np.quantile(known, np.arange(1, 16) / 16, method="inverted_cdf")) if len(known) else []
+        assert edges.tolist() == list(expected)
+
+
 def test_the_least_useful_split_goes_when_leaves_are_too_many():
     leaf = (-1, 0, 0.0, -1, -1)
     tree = np.array([(0, 0, 5.0, 1, 2, 0.0, 9.0, 10), (1, 0, 1.0, 3, 4, 0.1, 2.0, 6), (1, 0, 2.0, 5, 6, 0.2, 3.0, 4),
