@@ -79,3 +79,18 @@ def test_contributions_add_up_to_log_odds(spark, small_model):
     odds = model.score(rows).select("SK_ID_CURR", "log_odds")
     worst = sums.join(odds, "SK_ID_CURR").agg(F.max(F.abs(F.col("s") - F.col("log_odds")))).first()[0]
     assert worst < 1e-6
+
+
+@pytest.mark.parametrize("limit", [50_000, 100])
+def test_many_text_values_are_encoded_without_an_expression_each_or_a_shuffle(spark, monkeypatch, limit):
+    monkeypatch.setattr("riskspark.operators.encoding.INLINE_CODE_LIMIT", limit)
+    values = [f"é'\\\"{i}" for i in range(3_000)]
+    codes = {"t": {v: i for i, v in enumerate(values)}, "u": {"": 0, "a": 1}}
+    rows = spark.createDataFrame([(v, "a") for v in values] + [("new", ""), (None, None), ("", "A")], "t string, u string")
+    built = []
+    monkeypatch.setattr(F, "lit", lambda v, lit=F.lit: built.append(v) or lit(v))
+    encoded = encode_text(rows, codes, ["t", "u"])
+    assert len(built) < 20
+    assert sorted(map(tuple, encoded.collect()), key=str) == sorted(
+        [(float(i), 1.0) for i in range(3_000)] + [(-1.0, 0.0), (None, None), (-1.0, -1.0)], key=str)
+    assert "Exchange hashpartitioning" not in encoded._jdf.queryExecution().executedPlan().toString()
