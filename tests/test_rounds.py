@@ -154,3 +154,17 @@ def test_aucs_of_all_rounds_are_exact(spark, parts):
     models = [BoostedTrees(0.0, trees)]
     expected = metrics.auc_by(round_probabilities(rows, models, 4, [1]), "round", "label", "probability").collect()
     assert round_aucs(rows, models, 4, [1], parts) == {(0, r["round"]): r["auc"] for r in expected} and len(expected) == 2
+
+
+def test_a_block_adds_each_tree_to_its_scores_once(monkeypatch):
+    leaf, added = (-1, 0, 0.0, -1, -1), []
+    trees = [np.array([(0, 3, 3.0, 1, 2, 0.0, 1.0, 8), (*leaf, -v, 0.0, 4), (*leaf, v, 0.0, 4)], NODE) for v in (0.5, 0.25, 0.1)]
+    codes, scores, real = np.arange(8, dtype=np.uint8)[None], np.ones((8, 1)), boosting.add_values
+    monkeypatch.setattr(boosting, "add_values", lambda total, columns, more, *a: added.append(len(more)) or real(total, columns, more, *a))
+    for done in (0, 2, 2, 3, 3):
+        growing = boosting.Growing("training", 0, trees[:done], (42, done), np.array([0]))
+        expected = real(scores[:, 0].copy(), codes, trees[:done], "bin", np.arange(8))
+        assert boosting._scores(growing, (0, 0), codes, scores).tolist() == expected.tolist()
+    assert sum(added) == 3
+    other = boosting.Growing("another training", 0, trees[1:2], (42, 2), np.array([0]))
+    assert boosting._scores(other, (0, 0), codes, scores).tolist() == [0.75] * 4 + [1.25] * 4
