@@ -123,6 +123,11 @@ def test_more_rows_take_no_more_partitions_once_every_core_has_one():
     assert training_partitions(30_000_000, 12) == 30
 
 
+def test_a_large_default_parallelism_does_not_multiply_the_sums_to_merge():
+    assert [training_partitions(n, 200) for n in (1, 70_000, 700_000, 4_200_000)] == [1, 7, 12, 12]
+    assert training_partitions(30_000_000, 200) == 75
+
+
 def test_a_model_without_watching_rows_gets_the_rounds_best_for_its_leader(spark):
     watches = F.col("SK_ID_CURR") % 4 == 0
     leader, follower = train_together(applicants(spark), [~watches, F.lit(True)], ModelConfig(n_rounds=60), {0: watches}, patience=5, followers={1: 0})
